@@ -204,3 +204,11 @@ def ragged_row_report(rows: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("Rows"), F.max(h).cast("int").alias("Header_Count"),
         F.count_if(n == h).alias("Matching_Rows"), F.count_if(n != h).alias("Ragged_Rows"),
         F.min(n).cast("int").alias("Min_Cells"), F.max(n).cast("int").alias("Max_Cells"))
+
+
+RAGGED_ROW_REPORT_SQL = """
+SELECT page_id, count(*) AS Rows, CAST(max(len(headers)) AS INT) AS Header_Count,
+       count(*) FILTER (WHERE len(cells) = len(headers)) AS Matching_Rows,
+       count(*) FILTER (WHERE len(cells) <> len(headers)) AS Ragged_Rows,
+       CAST(min(len(cells)) AS INT) AS Min_Cells, CAST(max(len(cells)) AS INT) AS Max_Cells
+FROM table_rows GROUP BY page_id"""

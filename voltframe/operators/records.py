@@ -100,3 +100,9 @@ SELECT record_id, area, snapshot_at, {strip_space_sql('Name')} AS Name,
        {strip_space_sql('Operator')} AS Operator, src AS Source, {strip_space_sql('Method')} AS Method,
        plant_url, wikidata_url, Output AS Output_Raw, mw AS Output_MW
 FROM c WHERE mw IS NOT NULL"""
+
+STREAM_CLEAN_RECORDS_SQL = f"""
+WITH {CLEAN_RECORDS_CTE}
+SELECT record_id, area, snapshot_at, {strip_space_sql('Name')} AS Name, {strip_space_sql('Operator')} AS Operator,
+       src AS Source, {strip_space_sql('Method')} AS Method, Output AS Output_Raw, mw AS Output_MW
+FROM c"""

@@ -20,9 +20,20 @@ from voltframe.operators.records import CLEAN_RECORDS_CTE, LISTING
 BY = tuple(LISTING)
 
 
-def _round2(c):
-    """Round to 0.01, halves to even."""
-    return F.rint(c * 100.0) / 100.0
+def _micro(total):
+    """A sum snapped to whole micro-megawatts (1 W), which removes the
+    last-bit noise of floating-point summation order."""
+    return F.rint(total * 1e6)
+
+
+def round2_total(total):
+    """A sum of MW rounded to 0.01, halves to even (exact ties stay ties)."""
+    return F.rint(_micro(total) / 1e4) / 100.0
+
+
+def round2_mean(total, count):
+    """A mean of MW (total / count) rounded to 0.01, halves to even."""
+    return F.rint(_micro(total) / count / 1e4) / 100.0
 
 
 def _rank_window(by: Sequence[str], *order):
@@ -30,18 +41,28 @@ def _rank_window(by: Sequence[str], *order):
     return w.orderBy(*order)
 
 
+def stack_sums(plants: DataFrame, by: Sequence[str] = BY) -> DataFrame:
+    """Unrounded sum of MW (``_sum``) and Plant_Count per group and Source,
+    for rows with a capacity and a source."""
+    return (plants.where(F.col("Output_MW").isNotNull() & F.col("Source").isNotNull())
+            .groupBy(*by, "Source")
+            .agg(F.sum("Output_MW").alias("_sum"), F.count(F.lit(1)).alias("Plant_Count")))
+
+
+def finish_stack(sums: DataFrame, by: Sequence[str] = BY) -> DataFrame:
+    """Rounded Total_MW and Avg_MW and the Rank of each Source in its group."""
+    by = list(by)
+    stack = sums.select(*by, "Source", round2_total(F.col("_sum")).alias("Total_MW"), "Plant_Count",
+                        round2_mean(F.col("_sum"), F.col("Plant_Count")).alias("Avg_MW"))
+    rank = F.row_number().over(_rank_window(by, F.desc("Total_MW"), F.asc("Source")))
+    return stack.withColumn("Rank", rank.cast("int"))
+
+
 def power_stack(plants: DataFrame, by: Sequence[str] = BY) -> DataFrame:
     """Total_MW, Plant_Count and Avg_MW (rounded to 2 decimals) per whole
     Source string; rows with no capacity or no source are left out.  Rank 1
     is the largest rounded total of the group, ties by Source."""
-    by = list(by)
-    stack = (plants.where(F.col("Output_MW").isNotNull() & F.col("Source").isNotNull())
-             .groupBy(*by, "Source")
-             .agg(F.sum("Output_MW").alias("_sum"), F.count(F.lit(1)).alias("Plant_Count"))
-             .select(*by, "Source", _round2(F.col("_sum")).alias("Total_MW"), "Plant_Count",
-                     _round2(F.col("_sum") / F.col("Plant_Count")).alias("Avg_MW")))
-    rank = F.row_number().over(_rank_window(by, F.desc("Total_MW"), F.asc("Source")))
-    return stack.withColumn("Rank", rank.cast("int"))
+    return finish_stack(stack_sums(plants, by), by)
 
 
 def capacity_by_source(plants: DataFrame, by: Sequence[str] = BY) -> DataFrame:
@@ -110,8 +131,8 @@ POWER_STACK_SQL = f"""
 WITH {CLEAN_RECORDS_CTE},
 g AS (SELECT area, snapshot_at, src AS Source, sum(mw) AS s, count(*) AS Plant_Count
       FROM c WHERE mw IS NOT NULL AND src IS NOT NULL GROUP BY ALL),
-h AS (SELECT area, snapshot_at, Source, round_even(s * 100, 0) / 100 AS Total_MW, Plant_Count,
-             round_even(s / Plant_Count * 100, 0) / 100 AS Avg_MW FROM g)
+h AS (SELECT area, snapshot_at, Source, round_even(round_even(s * 1e6, 0) / 1e4, 0) / 100 AS Total_MW, Plant_Count,
+             round_even(round_even(s * 1e6, 0) / Plant_Count / 1e4, 0) / 100 AS Avg_MW FROM g)
 SELECT *, CAST(row_number() OVER (PARTITION BY area, snapshot_at ORDER BY Total_MW DESC, Source) AS INT) AS Rank
 FROM h"""
 
@@ -119,8 +140,8 @@ POWER_STACK_ALL_LISTINGS_SQL = f"""
 WITH {CLEAN_RECORDS_CTE},
 g AS (SELECT src AS Source, sum(mw) AS s, count(*) AS Plant_Count
       FROM c WHERE mw IS NOT NULL AND src IS NOT NULL GROUP BY ALL),
-h AS (SELECT Source, round_even(s * 100, 0) / 100 AS Total_MW, Plant_Count,
-             round_even(s / Plant_Count * 100, 0) / 100 AS Avg_MW FROM g)
+h AS (SELECT Source, round_even(round_even(s * 1e6, 0) / 1e4, 0) / 100 AS Total_MW, Plant_Count,
+             round_even(round_even(s * 1e6, 0) / Plant_Count / 1e4, 0) / 100 AS Avg_MW FROM g)
 SELECT *, CAST(row_number() OVER (ORDER BY Total_MW DESC, Source) AS INT) AS Rank FROM h"""
 
 POWER_STACK_LATEST_SQL = f"""
@@ -128,8 +149,8 @@ WITH {CLEAN_RECORDS_CTE},
 l AS (SELECT * FROM c WHERE snapshot_at = (SELECT max(snapshot_at) FROM c c2 WHERE c2.area = c.area)),
 g AS (SELECT area, snapshot_at, src AS Source, sum(mw) AS s, count(*) AS Plant_Count
       FROM l WHERE mw IS NOT NULL AND src IS NOT NULL GROUP BY ALL),
-h AS (SELECT area, snapshot_at, Source, round_even(s * 100, 0) / 100 AS Total_MW, Plant_Count,
-             round_even(s / Plant_Count * 100, 0) / 100 AS Avg_MW FROM g)
+h AS (SELECT area, snapshot_at, Source, round_even(round_even(s * 1e6, 0) / 1e4, 0) / 100 AS Total_MW, Plant_Count,
+             round_even(round_even(s * 1e6, 0) / Plant_Count / 1e4, 0) / 100 AS Avg_MW FROM g)
 SELECT *, CAST(row_number() OVER (PARTITION BY area ORDER BY Total_MW DESC, Source) AS INT) AS Rank
 FROM h"""
 
@@ -162,3 +183,20 @@ WITH {CLEAN_RECORDS_CTE},
 g AS (SELECT area, snapshot_at, src AS Source, count(*) AS Plants FROM c WHERE src IS NOT NULL GROUP BY ALL)
 SELECT *, CAST(row_number() OVER (PARTITION BY area, snapshot_at ORDER BY Plants DESC, Source) AS INT) AS Rank
 FROM g"""
+
+OPERATOR_CAPACITY_LATEST_SQL = f"""
+WITH {CLEAN_RECORDS_CTE},
+l AS (SELECT *, regexp_replace(Operator, '^[\\t\\n\\x{{0B}}\\f\\r\\x{{1C}}-\\x{{1F}}\\x{{85}}\\p{{Z}}]+|[\\t\\n\\x{{0B}}\\f\\r\\x{{1C}}-\\x{{1F}}\\x{{85}}\\p{{Z}}]+$', '', 'g') AS op
+      FROM c WHERE snapshot_at = (SELECT max(snapshot_at) FROM c c2 WHERE c2.area = c.area)),
+g AS (SELECT area, op AS Operator, count(*) AS Plants, coalesce(sum(mw), 0) AS Total_MW
+      FROM l WHERE op IS NOT NULL AND op <> '' GROUP BY ALL)
+SELECT *, CAST(row_number() OVER (PARTITION BY area ORDER BY Total_MW DESC, Operator) AS INT) AS Rank FROM g"""
+
+STACK_LABELS_SQL = f"""
+WITH {_BY_SOURCE_CTE}
+SELECT area, snapshot_at, Source,
+       array_to_string(list_transform(regexp_extract_all(Source, '(\\p{{L}}+|[^\\p{{L}}]+)'),
+            lambda x: CASE WHEN regexp_matches(x, '^\\p{{L}}') THEN upper(x[1]) || lower(x[2:]) ELSE x END), '')
+         || ' (' || format('{{:,}}', CAST(round_even(Total_MW, 0) AS HUGEINT)) || ' MW)' AS Label,
+       'Total: ' || format('{{:,}}', CAST(round_even(Listing_MW, 0) AS HUGEINT)) || ' MW' AS Total_Label
+FROM b"""
