@@ -53,9 +53,10 @@ def title_words(c: Column | str) -> Column:
 
 
 def thousands(x: Column | str) -> Column:
-    """A number rounded to a whole number, halves to even, written with comma
-    thousands separators ('1,234')."""
-    return F.format_number(F.rint(_col(x)), 0)
+    """A number of MW rounded to a whole number, halves to even, written with
+    comma thousands separators ('1,234').  The value is first snapped to whole
+    micro-megawatts so that summation noise cannot move an exact tie."""
+    return F.format_number(F.rint(F.rint(_col(x) * 1e6) / 1e6), 0)
 
 
 def strip_space_sql(c: str) -> str:

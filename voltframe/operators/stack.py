@@ -197,6 +197,6 @@ WITH {_BY_SOURCE_CTE}
 SELECT area, snapshot_at, Source,
        array_to_string(list_transform(regexp_extract_all(Source, '(\\p{{L}}+|[^\\p{{L}}]+)'),
             lambda x: CASE WHEN regexp_matches(x, '^\\p{{L}}') THEN upper(x[1]) || lower(x[2:]) ELSE x END), '')
-         || ' (' || format('{{:,}}', CAST(round_even(Total_MW, 0) AS HUGEINT)) || ' MW)' AS Label,
-       'Total: ' || format('{{:,}}', CAST(round_even(Listing_MW, 0) AS HUGEINT)) || ' MW' AS Total_Label
+         || ' (' || format('{{:,}}', CAST(round_even(round_even(Total_MW * 1e6, 0) / 1e6, 0) AS HUGEINT)) || ' MW)' AS Label,
+       'Total: ' || format('{{:,}}', CAST(round_even(round_even(Listing_MW * 1e6, 0) / 1e6, 0) AS HUGEINT)) || ' MW' AS Total_Label
 FROM b"""
