@@ -72,8 +72,12 @@ def bind(rows: DataFrame) -> DataFrame:
 
 
 def explode_entries(rows: DataFrame, column: str = "entries") -> DataFrame:
-    """Long form: page_id, row_idx, col_name, col_pos, value."""
-    return rows.select(*ROW_KEY, F.explode(column).alias("e")).select(
+    """Long form: page_id, row_idx, col_name, col_pos, value.
+
+    Every row has entries (its two link entries at least), so the outer
+    explode gives the same rows; it keeps the optimizer from inferring a
+    non-empty filter that would re-evaluate the whole binding expression."""
+    return rows.select(*ROW_KEY, F.explode_outer(column).alias("e")).select(
         *ROW_KEY, "e.col_name", F.col("e.col_pos").cast("int").alias("col_pos"), "e.value")
 
 
