@@ -40,6 +40,7 @@ from voltframe.functions.text import strip_space
 ROW_KEY = ["page_id", "row_idx"]
 NAME_HINTS = ["output", "power", "capacity"]
 NOT_CAPACITY = ["Output_MW", "Source", "Name", "Operator"]
+RENAME_TARGETS = ["Name", "Operator", "Operator_Name", "Power_Output", "Source", "Method"]
 PLANT_FIELDS = ["Name", "Operator", "Operator_Name", "Source", "Method", "plant_url", "wikidata_url"]
 
 
@@ -48,27 +49,23 @@ def _blank(c: Column) -> Column:
 
 
 def bind(rows: DataFrame) -> DataFrame:
-    """Add ``entries``: array<struct<col_name, col_pos, value, from_header>>."""
+    """Add ``entries``: array<struct<col_name, col_pos, value>>."""
     n = F.size("cells")
     by_header = F.size("headers") == n
     names = F.when(by_header, F.transform("headers", lambda h, i: F.when(
         _blank(h), F.concat(F.lit("col_"), i.cast("string"))).otherwise(h))).otherwise(
         F.transform("cells", lambda c, i: F.concat(F.lit("col_"), i.cast("string"))))
-    from_header = F.when(by_header, F.transform("headers", lambda h: ~_blank(h))).otherwise(
-        F.transform("cells", lambda c: F.lit(False)))
     staged = rows.withColumns({
         "_names": F.concat(names, F.array(F.lit("plant_url"), F.lit("wikidata_url"))),
         "_values": F.concat("cells", F.array(F.col("plant_url"), F.col("wikidata_url"))),
-        "_from": F.concat(from_header, F.array(F.lit(False), F.lit(False))),
     })
     m = F.size("_names")
     firsts = F.filter(F.sequence(F.lit(0), m - 1),
                       lambda i: F.array_position("_names", F.get("_names", i)) - 1 == i)
     entries = F.transform(firsts, lambda i: F.struct(
         F.get("_names", i).alias("col_name"), i.alias("col_pos"),
-        F.get("_values", m - F.array_position(F.reverse("_names"), F.get("_names", i))).alias("value"),
-        F.get("_from", i).alias("from_header")))
-    return staged.withColumn("entries", entries).drop("_names", "_values", "_from")
+        F.get("_values", m - F.array_position(F.reverse("_names"), F.get("_names", i))).alias("value")))
+    return staged.withColumn("entries", entries).drop("_names", "_values")
 
 
 def explode_entries(rows: DataFrame, column: str = "entries") -> DataFrame:
@@ -85,32 +82,36 @@ def bind_records(rows: DataFrame) -> DataFrame:
     return explode_entries(bind(rows))
 
 
-def column_profile(records: DataFrame, sample: int, predicate) -> DataFrame:
-    """Per (page_id, col_name): first appearance (row_idx, col_pos), and the
-    number of values and of predicate matches among its first ``sample``
+def column_profile(records: DataFrame, sample: int, predicate, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Per (page_id, *keys, col_name): first appearance (row_idx, col_pos), and
+    the number of values and of predicate matches among its first ``sample``
     non-null values by row_idx."""
-    first = records.groupBy("page_id", "col_name").agg(F.min(F.struct("row_idx", "col_pos")).alias("first"))
-    w = Window.partitionBy("page_id", "col_name").orderBy("row_idx")
+    group = ["page_id", *keys, "col_name"]
+    first = records.groupBy(*group).agg(F.min(F.struct("row_idx", "col_pos")).alias("first"))
+    w = Window.partitionBy(*group).orderBy("row_idx")
     head = (records.where(F.col("value").isNotNull())
             .withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= sample)
-            .groupBy("page_id", "col_name")
+            .groupBy(*group)
             .agg(F.count(F.lit(1)).alias("n"), F.count_if(predicate(F.col("value"))).alias("hits")))
-    return first.join(head, ["page_id", "col_name"], "left").fillna(0, ["n", "hits"])
+    return first.join(head, group, "left").fillna(0, ["n", "hits"])
 
 
 def _first_by_appearance(flag: Column) -> Column:
     return F.min(F.when(flag, F.struct(F.col("first"), F.col("col_name"))))["col_name"]
 
 
-def detect_capacity_column(records: DataFrame) -> DataFrame:
-    """page_id, Detected: first column by name hint or by half loose matches in 10 values."""
-    prof = column_profile(records, 10, loose_power_like)
+def _detect_flag() -> Column:
     lower = F.lower("col_name")
     named = F.lit(False)
     for hint in NAME_HINTS:
         named = named | lower.contains(hint)
-    flag = named | ((F.col("n") > 0) & (F.col("hits") * 2 >= F.col("n")))
-    return prof.groupBy("page_id").agg(_first_by_appearance(flag).alias("Detected"))
+    return named | ((F.col("n") > 0) & (F.col("hits") * 2 >= F.col("n")))
+
+
+def detect_capacity_column(records: DataFrame) -> DataFrame:
+    """page_id, Detected: first column by name hint or by half loose matches in 10 values."""
+    prof = column_profile(records, 10, loose_power_like)
+    return prof.groupBy("page_id").agg(_first_by_appearance(_detect_flag()).alias("Detected"))
 
 
 def _renamed(name: Column, fourth: Column) -> Column:
@@ -122,31 +123,88 @@ def _renamed(name: Column, fourth: Column) -> Column:
             .otherwise(name))
 
 
+def mapped_entries(entries: Column, fourth: Column) -> Column:
+    """Entries renamed for a page layout (``fourth``: the capacity sits in
+    col_3); a renamed entry whose new name a non-renamed entry of the row
+    already has is dropped."""
+    renamed = F.transform(entries, lambda e: F.struct(
+        _renamed(e["col_name"], fourth).alias("col_name"), e["col_pos"].alias("col_pos"),
+        e["value"].alias("value"), e["col_name"].alias("old_name")))
+    kept_names = F.array_intersect(F.transform(entries, lambda e: e["col_name"]),
+                                   F.transform(renamed, lambda e: e["col_name"]))
+    return F.transform(
+        F.filter(renamed, lambda e: (e["col_name"] == e["old_name"]) | ~F.array_contains(kept_names, e["col_name"])),
+        lambda e: F.struct(e["col_name"].alias("col_name"), e["col_pos"].alias("col_pos"), e["value"].alias("value")))
+
+
 def map_positional(bound: DataFrame, detected: DataFrame) -> DataFrame:
     """Rename the entries of each row by its page's detection (adds ``mapped``)."""
     rows = bound.join(detected, "page_id", "left")
     fourth = F.coalesce(F.col("Detected") == "col_3", F.lit(False))
-    renamed = F.transform("entries", lambda e: F.struct(
-        _renamed(e["col_name"], fourth).alias("col_name"), e["col_pos"].alias("col_pos"),
-        e["value"].alias("value"), (_renamed(e["col_name"], fourth) != e["col_name"]).alias("renamed")))
-    staged = rows.withColumn("_r", renamed)
-    kept = F.filter("_r", lambda e: ~(e["renamed"] & F.exists(
-        "_r", lambda o: ~o["renamed"] & (o["col_name"] == e["col_name"]))))
-    return staged.withColumn("mapped", kept).drop("_r")
+    return rows.withColumn("_r", F.col("entries")).withColumn("mapped", mapped_entries(F.col("_r"), fourth)).drop("_r")
 
 
-def resolve_capacity_column(records: DataFrame) -> DataFrame:
-    """page_id, Capacity: Power_Output, else 30% strict matches in 20 values, else Output."""
-    prof = column_profile(records, 20, strict_power_like)
+def _resolve(prof: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     candidate = (~F.col("col_name").isin(NOT_CAPACITY) & (F.col("n") > 0)
                  & (F.col("hits") * 10 >= F.col("n") * 3))
-    per_page = prof.groupBy("page_id").agg(
+    per_page = prof.groupBy("page_id", *keys).agg(
         F.max(F.col("col_name") == "Power_Output").alias("_power"),
         _first_by_appearance(candidate).alias("_strict"),
         F.max(F.col("col_name") == "Output").alias("_output"))
     capacity = (F.when(F.col("_power"), F.lit("Power_Output")).when(F.col("_strict").isNotNull(), F.col("_strict"))
                 .when(F.col("_output"), F.lit("Output")))
-    return per_page.select("page_id", capacity.alias("Capacity"))
+    return per_page.select("page_id", *keys, capacity.alias("Capacity"))
+
+
+def resolve_capacity_column(records: DataFrame) -> DataFrame:
+    """page_id, Capacity: Power_Output, else 30% strict matches in 20 values, else Output."""
+    return _resolve(column_profile(records, 20, strict_power_like))
+
+
+def page_decisions(bound: DataFrame) -> DataFrame:
+    """page_id, Detected, Capacity in one pass over the bound rows.
+
+    A page's renaming has only two possible layouts (capacity in col_3 or
+    not), so each row's entries are exploded under their own names and under
+    both renamings at once; the detection is read from the first and the
+    capacity choice from the layout the detection selects.  This needs one
+    scan for the profiles instead of one per decision.  The renaming runs on
+    the flat cells with generated code: rows bound by header share the page's
+    header names, so a renamed cell collides exactly when its row is bound by
+    header and a header carries the new name."""
+    targets = F.when(F.size("headers") == F.size("cells"),
+                     F.array_intersect("headers", F.array(*[F.lit(t) for t in RENAME_TARGETS]))
+                     ).otherwise(F.array().cast("array<string>"))
+    flat = (bound.select(*ROW_KEY, targets.alias("_t"), F.explode_outer("entries").alias("e"))
+            .select(*ROW_KEY, "_t", "e.col_name", "e.col_pos", "e.value"))
+
+    def layout(label: str, fourth: bool) -> Column:
+        new = _renamed(F.col("col_name"), F.lit(fourth))
+        keep = (new == F.col("col_name")) | ~F.array_contains("_t", new)
+        return F.struct(F.lit(label).alias("layout"), new.alias("name"), keep.alias("keep"))
+    own = F.struct(F.lit("own").alias("layout"), F.col("col_name").alias("name"), F.lit(True).alias("keep"))
+    records = (flat.select(*ROW_KEY, F.col("col_pos").cast("int").alias("col_pos"), "value",
+                           F.explode_outer(F.array(own, layout("fourth", True), layout("plain", False))).alias("v"))
+               .where(F.col("v.keep"))
+               .select(*ROW_KEY, "v.layout", F.col("v.name").alias("col_name"), "col_pos", "value"))
+    group = ["page_id", "layout", "col_name"]
+    first = records.groupBy(*group).agg(F.min(F.struct("row_idx", "col_pos")).alias("first"))
+    w = Window.partitionBy(*group).orderBy("row_idx")
+    value = F.col("value")
+    head = (records.where(value.isNotNull())
+            .withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= 20)
+            .groupBy(*group).agg(
+                F.count_if(F.col("_n") <= 10).alias("n10"),
+                F.count_if((F.col("_n") <= 10) & loose_power_like(value)).alias("loose10"),
+                F.count(F.lit(1)).alias("n20"), F.count_if(strict_power_like(value)).alias("strict20")))
+    prof = first.join(head, group, "left").fillna(0, ["n10", "loose10", "n20", "strict20"])
+    own = prof.where(F.col("layout") == "own").withColumnsRenamed({"n10": "n", "loose10": "hits"})
+    detected = own.groupBy("page_id").agg(_first_by_appearance(_detect_flag()).alias("Detected"))
+    renamed = prof.where(F.col("layout") != "own").withColumnsRenamed({"n20": "n", "strict20": "hits"})
+    capacity = _resolve(renamed, ("layout",))
+    choice = F.when(F.coalesce(F.col("Detected") == "col_3", F.lit(False)), "fourth").otherwise("plain")
+    return (detected.withColumn("layout", choice)
+            .join(capacity, ["page_id", "layout"], "left").select("page_id", "Detected", "Capacity"))
 
 
 def clean_rows(mapped: DataFrame, resolved: DataFrame) -> DataFrame:
@@ -177,12 +235,14 @@ def clean_rows(mapped: DataFrame, resolved: DataFrame) -> DataFrame:
 
 
 def clean_plants(rows: DataFrame) -> DataFrame:
-    """Table rows -> plant table (detect, rename, resolve, parse, clean)."""
-    bound = bind(rows)
-    detected = detect_capacity_column(explode_entries(bound))
-    mapped = map_positional(bound, detected)
-    resolved = resolve_capacity_column(explode_entries(mapped, "mapped"))
-    return clean_rows(mapped, resolved)
+    """Table rows -> plant table (detect, rename, resolve, parse, clean).
+    One pass profiles the pages; a second binds, renames and cleans each row
+    with its page's decisions (a small per-page table, joined on page_id)."""
+    decisions = page_decisions(bind(rows))
+    decided = bind(rows).join(decisions, "page_id", "left")
+    fourth = F.coalesce(F.col("Detected") == "col_3", F.lit(False))
+    mapped = decided.withColumn("mapped", mapped_entries(F.col("entries"), fourth))
+    return clean_rows(mapped.drop("Capacity"), decisions.select("page_id", "Capacity"))
 
 
 def profile_unit_columns(rows: DataFrame) -> DataFrame:
