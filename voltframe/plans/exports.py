@@ -21,7 +21,7 @@ from voltframe.operators import stack
 from voltframe.operators.detection import clean_plants
 from voltframe.session import run_folder
 from voltframe.sources import html_tables, store
-from voltframe.sources.tables import distinct_records, read_table
+from voltframe.sources.tables import distinct_records, read_table, spread
 
 CSV_OPTIONS = {
     "header": "true", "quote": '"', "escape": '"', "escapeQuotes": "true", "nullValue": "",
@@ -168,8 +168,8 @@ def ingest(spark: SparkSession, pages: DataFrame, out_root: str, run_time: dt.da
     export is written when no row is extracted."""
     stamp = (run_time or dt.datetime.now(dt.timezone.utc)).strftime("%Y%m%d_%H%M%S")
     base = out_root.rstrip("/")
-    html_tables.table_rows(html_tables.parse_pages(pages)).write.parquet(f"{base}/_rows")
-    rows = spark.read.parquet(f"{base}/_rows")
+    html_tables.table_rows(html_tables.parse_pages(spread(pages))).write.parquet(f"{base}/_rows")
+    rows = spread(spark.read.parquet(f"{base}/_rows"))
     clean_plants(rows).write.parquet(f"{base}/plants")
     plants = spark.read.parquet(f"{base}/plants")
     if plants.isEmpty():

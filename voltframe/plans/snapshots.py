@@ -11,7 +11,7 @@ from voltframe.functions.matching import matches_term
 from voltframe.operators import merit, stack
 from voltframe.session import run_folder
 from voltframe.sources import csv_files as cf
-from voltframe.sources.tables import read_table
+from voltframe.sources.tables import read_table, spread
 
 META = ["export_id", "path", "modified_at", "length"]
 REQUIRED = ["Output_MW", "Source"]
@@ -24,7 +24,7 @@ def _files(spark: SparkSession, root: str) -> DataFrame:
 
 def _content(spark: SparkSession, root: str, ids: DataFrame) -> DataFrame:
     """Content of the chosen files only (semi join on export_id)."""
-    return read_table(spark, root, "csv_exports", ["export_id", "content"]).join(ids, "export_id", "left_semi")
+    return spread(read_table(spark, root, "csv_exports", ["export_id", "content"]).join(ids, "export_id", "left_semi"))
 
 
 def read_plants_csv_records(parsed: DataFrame, files: DataFrame) -> DataFrame:
@@ -191,7 +191,7 @@ def csv_export_validation(spark: SparkSession, root: str, quarantine_path: str |
     """Validate every stored file and write the rejected ones to a quarantine
     table (export_id, path, Missing) that later jobs can exclude."""
     files = read_table(spark, root, "csv_exports", ["export_id", "path", "length", "content"])
-    parsed = cf.parse_exports(files)
+    parsed = cf.parse_exports(spread(files))
     report = validate_exports(files.select("export_id", "path", "length"), parsed)
     out = f"{run_folder(spark, 'csv_export_validation')}/report"
     report.write.parquet(out)

@@ -39,3 +39,15 @@ def distinct_records(spark: SparkSession, root: str, columns: list[str] | None =
 def plant_list(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
     """The flat plant list (one row per plant_id)."""
     return read_table(spark, root, "plant_list", columns)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin repartition when a batch input has fewer partitions than
+    the cluster has cores, so CPU-heavy row-local work that follows (HTML
+    parsing, CSV parsing, array binding) uses every core.  Large inputs
+    already split into many partitions and are returned unchanged; streams
+    are left to their source."""
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
