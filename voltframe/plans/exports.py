@@ -2,6 +2,7 @@
 
 Exports are written by Spark's CSV writer, one folder per export:
 ``<root>/<kind>/export_area=<area>/export_snapshot=<yyyyMMdd_HHmmss>/part-*.csv``.
+Every write goes to a folder the run creates; nothing is overwritten.
 Every part file has a header line; fields holding a comma, quote or line
 break are quoted with doubled quotes; nulls and empty strings are written as
 empty fields; text is never trimmed.  The write is rebalanced on the listing
@@ -12,6 +13,7 @@ landing in one task.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,20 +44,17 @@ def export_path(root: str, kind: str) -> F.Column:
                     F.lit("/export_snapshot="), F.col("export_snapshot"))
 
 
-def write_listing_csv(df: DataFrame, root: str, kind: str, mode: str = "overwrite") -> None:
-    """Write one CSV export per listing; existing exports of the written
-    listings are replaced (dynamic partition overwrite), others are kept."""
-    (_keyed(df).hint("rebalance", *PARTS).write.mode(mode)
-     .option("partitionOverwriteMode", "dynamic").options(**CSV_OPTIONS)
+def write_listing_csv(df: DataFrame, root: str, kind: str) -> None:
+    """Write one CSV export per listing into ``<root>/<kind>``."""
+    (_keyed(df).hint("rebalance", *PARTS).write.mode("append").options(**CSV_OPTIONS)
      .partitionBy(*PARTS).csv(f"{root.rstrip('/')}/{kind}"))
 
 
 def write_header_only(listings: DataFrame, columns: list[str], root: str, kind: str) -> None:
     """Header-only exports for listings that have no rows of this kind."""
     header = ",".join(columns)
-    (_keyed(listings).select(*PARTS, F.lit(header).alias("value")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*PARTS)
-     .text(f"{root.rstrip('/')}/{kind}"))
+    (_keyed(listings).select(*PARTS, F.lit(header).alias("value")).write.mode("append")
+     .partitionBy(*PARTS).text(f"{root.rstrip('/')}/{kind}"))
 
 
 def _counts(df: DataFrame, root: str, kind: str, with_empty: DataFrame | None = None) -> DataFrame:
@@ -77,8 +76,9 @@ def stack_rows(plants: DataFrame) -> DataFrame:
 
 def export_all(spark: SparkSession, plants: DataFrame, root: str, kinds=("full", "valid", "stack")) -> DataFrame:
     """Write the full, valid and power-stack exports of the given cleaned
-    listing rows (already stored, so each pass reads them back cheaply) and
-    return one row per export with Kind, path and Rows."""
+    listing rows (already stored, so each pass reads them back cheaply) into
+    the new folder ``root`` and return one row per export with Kind, path
+    and Rows."""
     out = []
     listings = plants.select("area", "snapshot_at").distinct()
     if "full" in kinds:
@@ -93,8 +93,7 @@ def export_all(spark: SparkSession, plants: DataFrame, root: str, kinds=("full",
     if "stack" in kinds:
         st = stack_rows(plants)
         (_keyed(st).repartition(*PARTS).sortWithinPartitions(*PARTS, "Rank")
-         .select(*STACK_COLUMNS, *PARTS).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").options(**CSV_OPTIONS)
+         .select(*STACK_COLUMNS, *PARTS).write.mode("append").options(**CSV_OPTIONS)
          .partitionBy(*PARTS).csv(f"{root.rstrip('/')}/stack"))
         out.append(_counts(st, root, "stack").withColumn("Kind", F.lit("stack")))
     result = out[0]
@@ -135,19 +134,22 @@ def export_new_listings(spark: SparkSession, records: DataFrame, out_root: str)
     """Export every listing not yet in the manifest under ``out_root`` and
     return the whole manifest (one row per export over all runs).
 
-    The manifest is appended only after a listing's three exports are
-    written.  A run stopped before that leaves the listing pending; the next
-    run rewrites its folders (dynamic overwrite replaces them) and then
-    records it, so every export ends up written and listed exactly once."""
-    manifest = f"{out_root.rstrip('/')}/manifest"
+    Each run writes into its own folder ``csv/run=<id>``, and the manifest
+    is appended only after a run's exports are complete.  A run stopped
+    before that leaves its listings pending and its folder unlisted; the
+    next run exports them again into its own folder and records them, so
+    every export is listed exactly once and nothing is ever overwritten."""
+    base = out_root.rstrip("/")
+    manifest = f"{base}/manifest"
     done = (spark.read.parquet(manifest).select("area", "snapshot_at").distinct()
             if store.exists(spark, manifest) else None)
     pending_records = records if done is None else records.join(done, ["area", "snapshot_at"], "left_anti")
-    staging = f"{out_root.rstrip('/')}/_staging/plants"
-    cleaned_listing_rows(pending_records).write.mode("overwrite").parquet(staging)
+    run_id = uuid.uuid4().hex[:12]
+    staging = f"{base}/staging/run={run_id}"
+    cleaned_listing_rows(pending_records).write.parquet(staging)
     plants = spark.read.parquet(staging)
     if not plants.isEmpty():
-        written = export_all(spark, plants, f"{out_root.rstrip('/')}/csv")
+        written = export_all(spark, plants, f"{base}/csv/run={run_id}")
         written.write.mode("append").parquet(manifest)
     if not store.exists(spark, manifest):
         spark.createDataFrame([], "area string, snapshot_at timestamp_ntz, Kind string, path string, Rows long"
@@ -177,10 +179,11 @@ def ingest(spark: SparkSession, pages: DataFrame, out_root: str, run_time: dt.da
     flat = plants.withColumn("extra", F.to_json("extra"))
     flat.write.options(**CSV_OPTIONS).csv(f"{base}/plants_full_{stamp}.csv")
     valid = flat.where(F.col("Output_MW").isNotNull())
-    valid.write.options(**CSV_OPTIONS).csv(f"{base}/plants_valid_{stamp}.csv")
     if valid.isEmpty():
-        spark.createDataFrame([(",".join(flat.columns),)], "value string").coalesce(1).write.mode(
-            "overwrite").text(f"{base}/plants_valid_{stamp}.csv")
+        spark.createDataFrame([(",".join(flat.columns),)], "value string").coalesce(1).write.text(
+            f"{base}/plants_valid_{stamp}.csv")
+    else:
+        valid.write.options(**CSV_OPTIONS).csv(f"{base}/plants_valid_{stamp}.csv")
     st = stack.power_stack(plants, by=())
     if not st.isEmpty():
         (st.orderBy("Rank").select(*STACK_COLUMNS).coalesce(1).write.options(**CSV_OPTIONS)

@@ -5,21 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from voltframe.operators import history, stack
+from voltframe.operators import records as rec
 from voltframe.plans.records import _plants
+from voltframe.sources.tables import records
 
 
 def plant_churn(spark: SparkSession, root: str) -> DataFrame:
-    return history.plant_churn(_plants(spark, root, ["plant_url"]))
+    """Repeated arrivals are identical rows, so plant sightings (distinct
+    listing and plant_url) need no record de-duplication: raw rows are used."""
+    return history.plant_churn(records(spark, root, ["record_id", "area", "snapshot_at", "plant_url"]))
 
 
 def plant_capacity_changes(spark: SparkSession, root: str) -> DataFrame:
-    return history.plant_capacity_changes(_plants(spark, root, ["plant_url"]))
+    """The greatest record_id of a plant in a listing is the same row whether
+    or not its copies are removed first, so raw rows are used."""
+    raw = records(spark, root, ["record_id", "area", "snapshot_at", "plant_url", "Output"])
+    return history.plant_capacity_changes(raw.transform(rec.with_capacity))
 
 
 def snapshot_capacity_delta(spark: SparkSession, root: str) -> DataFrame:
-    plants = _plants(spark, root)
-    return history.snapshot_capacity_delta(stack.capacity_by_source(plants),
-                                           history.listing_sequence(plants))
+    listings = history.listing_sequence(records(spark, root, ["area", "snapshot_at"]))
+    return history.snapshot_capacity_delta(stack.capacity_by_source(_plants(spark, root)), listings)
 
 
 def upsert_master(spark: SparkSession, master_path: str, plants: DataFrame) -> DataFrame:
@@ -33,10 +39,10 @@ def upsert_master(spark: SparkSession, master_path: str, plants: DataFrame) -> D
         base = store.version_path(master_path, current)
         old = {part: spark.read.parquet(f"{base}/{part}") for part in ("plants", "sightings", "areas")}
     merged = history.merge_master(old, history.master_batch(plants))
-    target = (current or 0) + 1
+    target = store.next_version(spark, master_path)
     base = store.version_path(master_path, target)
     for part, df in merged.items():
-        df.write.mode("overwrite").parquet(f"{base}/{part}")
+        df.write.parquet(f"{base}/{part}")
     store.commit(spark, master_path, target)
     return read_master(spark, master_path)
 

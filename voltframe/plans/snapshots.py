@@ -102,7 +102,7 @@ def stack_chart_from_latest(spark: SparkSession, root: str, report_path: str | N
     """Segments and labels of each area's latest full export; files lacking a
     required column give no rows and are written to ``report_path`` when given."""
     if report_path:
-        latest_rejections(spark, root).write.mode("overwrite").parquet(report_path)
+        latest_rejections(spark, root).write.parquet(report_path)
     recs = _accepted_latest(spark, root).select(
         "area", cf.field("Source").alias("Source"), plain_number(cf.field("Output_MW")).alias("Output_MW"))
     by_source = stack.capacity_by_source(recs, by=("area",))
@@ -197,6 +197,5 @@ def csv_export_validation(spark: SparkSession, root: str, quarantine_path: str |
     report.write.parquet(out)
     stored = spark.read.parquet(out)
     target = quarantine_path or f"{out}_quarantine"
-    stored.where(F.col("Status") == "rejected").select("export_id", "path", "Missing").write.mode(
-        "overwrite").parquet(target)
+    stored.where(F.col("Status") == "rejected").select("export_id", "path", "Missing").write.parquet(target)
     return stored

@@ -31,6 +31,17 @@ def committed_versions(spark: SparkSession, base: str) -> list[int]:
     return sorted(found)
 
 
+def next_version(spark: SparkSession, base: str) -> int:
+    """A version number no folder uses yet, committed or not, so a new
+    attempt never writes into an earlier attempt's folder."""
+    fs, p, _ = _fs(spark, base)
+    if not fs.exists(p):
+        return 1
+    used = [int(s.getPath().getName()[2:]) for s in fs.listStatus(p)
+            if s.getPath().getName().startswith("v=") and s.getPath().getName()[2:].isdigit()]
+    return max(used, default=0) + 1
+
+
 def current_version(spark: SparkSession, base: str) -> int | None:
     versions = committed_versions(spark, base)
     return versions[-1] if versions else None

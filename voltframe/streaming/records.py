@@ -47,9 +47,12 @@ def clean_records_to_table(spark: SparkSession, source: str, schema, sink: str,
 
 
 def _versioned_sink(spark: SparkSession, target: str):
+    """Each micro-batch's complete result becomes a new committed version;
+    a batch replayed after a restart simply commits another identical one."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(store.version_path(target, batch_id + 1))
-        store.commit(spark, target, batch_id + 1)
+        version = store.next_version(spark, target)
+        batch.write.parquet(store.version_path(target, version))
+        store.commit(spark, target, version)
     return write
 
 
