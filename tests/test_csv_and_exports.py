@@ -53,6 +53,13 @@ def test_read_plants_csv_binds_by_name(spark, export_root):
     assert got[(1, 3)].Operator == "Ünïcode" and got[(1, 1)].area == "QAA-1"
 
 
+def test_required_columns_reject_files(spark, export_root, scratch):
+    got = snapshots.read_plants_csv(spark, export_root, require=("Source",), report_path=f"{scratch}/report")
+    assert {r.export_id for r in got.collect()} == {1}
+    report = {r.export_id: list(r.Missing) for r in spark.read.parquet(f"{scratch}/report").collect()}
+    assert report == {2: ["Source"], 3: ["Source"]}
+
+
 def test_latest_snapshot_and_validation(spark, export_root):
     latest = {r.area: r.export_id for r in snapshots.read_latest_snapshot(spark, export_root).collect()}
     assert latest == {"QAA-1": 1, "QAA-2": 3}

@@ -55,12 +55,17 @@ def aggregate_blocks(priced: DataFrame, by: Sequence[str] = (), order_col: str =
         F.min_by("MarginalCost", order_col).alias("MarginalCost"))
 
 
+def exclude_blocks(blocks: DataFrame) -> DataFrame:
+    """Blocks that belong on the supply curve: not null, 'nan' or 'battery'."""
+    return blocks.where(F.col("Block").isNotNull() & ~F.col("Block").isin(EXCLUDED_BLOCKS))
+
+
 def merit_curve(blocks: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Supply curve from ``aggregate_blocks``: drop null, 'nan' and 'battery'
     blocks, name the rest, order by cost then name, and add Rank and the
     inclusive running capacity."""
     by = list(by)
-    kept = (blocks.where(F.col("Block").isNotNull() & ~F.col("Block").isin(EXCLUDED_BLOCKS))
+    kept = (exclude_blocks(blocks)
             .select(*by, block_label("Block").alias("Source"), "Output_MW", "MarginalCost"))
     w = (Window.partitionBy(*by) if by else Window.partitionBy()).orderBy("MarginalCost", "Source")
     return kept.withColumns({

@@ -17,6 +17,12 @@ SEARCHABLE = ["Name", "Operator", "Output", "Source", "Method", "plant_url", "wi
 RESULT_COLUMNS = ["record_id", "Name", "Output", "Source", "Operator"]
 
 
+def key_columns(df: DataFrame, wanted: list[str]) -> DataFrame:
+    """The wanted columns that exist in ``df``, in the order given."""
+    present = set(df.columns)
+    return df.select(*[c for c in wanted if c in present])
+
+
 def search_predicate(term: str, column: str | None = None):
     """Match on ``column`` when it is a searchable column, else on all of them."""
     if column in SEARCHABLE:

@@ -34,9 +34,20 @@ def read_plants_csv_records(parsed: DataFrame, files: DataFrame) -> DataFrame:
             .select("area", "export_id", "line_no", *[cf.field(c).alias(c) for c in cf.PLANT_FIELDS]))
 
 
-def read_plants_csv(spark: SparkSession, root: str) -> DataFrame:
+def read_plants_csv(spark: SparkSession, root: str, require: tuple[str, ...] = (),
+                    report_path: str | None = None) -> DataFrame:
+    """Records of every stored CSV file.  Files whose header lacks a column in
+    ``require`` give no rows; they are written, with the missing columns, to
+    ``report_path`` (a new folder) when one is given."""
     files = _files(spark, root).where(cf.is_csv())
     parsed = cf.parse_exports(_content(spark, root, files.select("export_id")))
+    if require:
+        missing = F.filter(F.array(*[F.lit(c) for c in require]), lambda c: ~F.array_contains("header", c))
+        heads = parsed.where(F.col("line_no") == 0).select("export_id", missing.alias("Missing"))
+        rejected = heads.where(F.size("Missing") > 0)
+        if report_path:
+            rejected.join(files.select("export_id", "path"), "export_id").write.parquet(report_path)
+        parsed = parsed.join(rejected.select("export_id"), "export_id", "left_anti")
     return read_plants_csv_records(parsed, files)
 
 
