@@ -23,7 +23,7 @@ CASES = [
 ]
 
 
-def reference_reading(text):
+def plain_reading(text):
     """The listing format's rule, written independently in plain Python."""
     if text is None:
         return None
@@ -71,7 +71,7 @@ def test_duckdb_statement_agrees(spark):
 def test_matches_independent_reading(spark, texts):
     got = _spark_values(spark, texts, megawatts)
     for text, value in zip(texts, got):
-        want = reference_reading(text)
+        want = plain_reading(text)
         assert (value is None and want is None) or value == pytest.approx(want), text
 
 

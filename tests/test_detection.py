@@ -7,9 +7,8 @@ import re
 import pytest
 
 from voltframe.operators import detection
-from voltframe.functions.capacity import megawatts  # noqa: F401
 from voltframe.sources.tables import read_table
-from test_capacity import reference_reading
+from test_capacity import plain_reading
 
 HINTS = ("output", "power", "capacity")
 NOT_CAPACITY = {"Output_MW", "Source", "Name", "Operator"}
@@ -102,7 +101,7 @@ def brute_clean(rows):
                     row[k] = row[k].strip() if row[k] is not None else None
                 row["Source"] = row["Source"].strip().lower() if row["Source"] is not None else None
             row["Output_Raw"] = raw
-            row["Output_MW"] = reference_reading(raw)
+            row["Output_MW"] = plain_reading(raw)
             row["extra"] = {k: v for k, (_, v) in m.items() if k not in FIELDS and k != cap}
             out[(page_id, r["row_idx"])] = row
     return out
