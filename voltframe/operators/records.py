@@ -14,8 +14,11 @@ TEXT_COLUMNS = ["Name", "Operator", "Method"]
 
 
 def dedupe_records(records: DataFrame) -> DataFrame:
-    """One row per record_id; repeated arrivals are identical copies."""
-    return records.dropDuplicates(["record_id"])
+    """One row per record_id.  Repeated arrivals are identical copies, so a
+    distinct over the projected columns is exact; it plans as a hash
+    aggregate with a map-side partial step, where a de-duplication by key
+    alone would sort the whole table twice."""
+    return records.distinct()
 
 
 def with_capacity(df: DataFrame, column: str = "Output") -> DataFrame:

@@ -28,12 +28,13 @@ def records(spark: SparkSession, root: str, columns: list[str] | None = None) ->
 def distinct_records(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
     """Plant records with repeated arrivals removed (one row per record_id).
 
-    Rows that share a record_id are identical copies, so keeping any one of
-    them is exact.  The de-duplication hashes on record_id, which is close to
-    unique and therefore free of skew even when one area is hot.
+    Rows that share a record_id are identical copies, so a distinct over the
+    projected columns keeps exactly one of them.  It is a hash aggregate with
+    a map-side partial step, and its key includes record_id, which is close
+    to unique: the shuffle is free of skew even when one area is hot.
     """
     cols = list(dict.fromkeys(["record_id", *(columns or RECORD_COLUMNS)]))
-    return records(spark, root, cols).dropDuplicates(["record_id"])
+    return records(spark, root, cols).distinct()
 
 
 def plant_list(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
