@@ -14,11 +14,12 @@ TEXT_COLUMNS = ["Name", "Operator", "Method"]
 
 
 def dedupe_records(records: DataFrame) -> DataFrame:
-    """One row per record_id.  Repeated arrivals are identical copies, so a
-    distinct over the projected columns is exact; it plans as a hash
-    aggregate with a map-side partial step, where a de-duplication by key
-    alone would sort the whole table twice."""
-    return records.distinct()
+    """One row per record_id; repeated arrivals are identical copies, so
+    keeping any one is exact.  Keyed on the long record_id alone, which has
+    no hot value; this measured faster than a distinct over all projected
+    columns, whose wide hash keys cannot combine anything map-side when
+    nearly every row is unique."""
+    return records.dropDuplicates(["record_id"])
 
 
 def with_capacity(df: DataFrame, column: str = "Output") -> DataFrame:
