@@ -57,6 +57,10 @@ def read_master(spark: SparkSession, master_path: str) -> DataFrame:
 def plant_master_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Build the plant master of all records in a new store and return it."""
     from voltframe.session import run_folder
-    plants = _plants(spark, root, ["ingested_at", "Name", "Operator", "Method", "plant_url",
-                                   "wikidata_url"])
+    # Every part of the master (newest row per plant, first and last
+    # sighting, distinct sightings, latest listing per area) is the same with
+    # or without identical repeated rows, so raw records are merged directly.
+    cols = ["record_id", "area", "snapshot_at", "ingested_at", "Name", "Operator", "Output", "Source",
+            "Method", "plant_url", "wikidata_url"]
+    plants = records(spark, root, cols).transform(rec.with_capacity).transform(rec.normalize_text)
     return upsert_master(spark, f"{run_folder(spark, 'plant_master')}/master", plants)

@@ -24,7 +24,7 @@ def _files(spark: SparkSession, root: str) -> DataFrame:
 
 def _content(spark: SparkSession, root: str, ids: DataFrame) -> DataFrame:
     """Content of the chosen files only (semi join on export_id)."""
-    return spread(read_table(spark, root, "csv_exports", ["export_id", "content"]).join(ids, "export_id", "left_semi"))
+    return spread(read_table(spark, root, "csv_exports", ["export_id", "content"])).join(ids, "export_id", "left_semi")
 
 
 def read_plants_csv_records(parsed: DataFrame, files: DataFrame) -> DataFrame:

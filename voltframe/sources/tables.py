@@ -46,7 +46,8 @@ def spread(df: DataFrame) -> DataFrame:
     the cluster has cores, so CPU-heavy row-local work that follows (HTML
     parsing, CSV parsing, array binding) uses every core.  Large inputs
     already split into many partitions and are returned unchanged; streams
-    are left to their source."""
+    are left to their source.  Apply it to a scan, not to a plan with
+    exchanges: counting the partitions of such a plan would run its stages."""
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
