@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from voltframe.operators import approx, identity, quality
-from voltframe.plans.records import _latest_plants, _plants
+from voltframe.plans.quality import rejected_texts
+from voltframe.plans.records import _latest_plants
 from voltframe.sources.tables import records
 
 
@@ -25,7 +26,7 @@ def approx_top_rejected_values(spark: SparkSession, root: str) -> DataFrame:
     """The ten most frequent unparseable texts.  Counts are taken on the
     rejected rows only, which are de-duplicated after the filter, so the
     shuffle covers a fraction of the table; the counts are exact."""
-    top = quality.top_rejected_values(_plants(spark, root))
+    top = quality.top_rejected_values(rejected_texts(spark, root))
     return top.select("Output", top["Records"].alias("Records_Approx"), "Rank")
 
 

@@ -4,7 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
+from voltframe.functions.capacity import megawatts
 from voltframe.operators import quality
+from voltframe.operators import records as rec
 from voltframe.plans.records import _plants
 from voltframe.sources.tables import records
 
@@ -21,8 +25,17 @@ def raw_output_profile(spark: SparkSession, root: str) -> DataFrame:
     return quality.raw_output_profile(_plants(spark, root))
 
 
+def rejected_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct records whose non-null capacity text does not parse.  The
+    filter runs before the de-duplication (copies are identical, so the
+    order does not change the result) and only rejected rows are shuffled."""
+    raw = records(spark, root, ["record_id", "Output"])
+    failed = raw.where(F.col("Output").isNotNull() & megawatts("Output").isNull())
+    return failed.transform(rec.dedupe_records).withColumn("Output_MW", F.lit(None).cast("double"))
+
+
 def top_rejected_values(spark: SparkSession, root: str) -> DataFrame:
-    return quality.top_rejected_values(_plants(spark, root))
+    return quality.top_rejected_values(rejected_texts(spark, root))
 
 
 def duplicate_record_report(spark: SparkSession, root: str) -> DataFrame:
