@@ -1,22 +1,11 @@
-"""Plant identity: plant links joined through shared knowledge-base links.
-
-Connected components of the bipartite graph plant_url -- wikidata_url are
-found by iterative minimum-label propagation: every plant starts with its
-own url as label, each knowledge-base link takes the least label of its
-plants, each plant the least label of its links, until nothing changes.
-Each round is two joins and two partial aggregates over the distinct
-edges (a hot knowledge-base link is combined map-side; adaptive execution
-splits a skewed join partition).  Labels are checkpointed to the shared
-checkpoint folder every round, so lineage stays short and a lost executor
-recomputes one round at most.
-"""
+"""Plant identity: plant links joined through shared knowledge-base links."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltframe.session import shared_folder
+from voltframe.operators.components import connected_components
 
 
 def link_edges(records: DataFrame) -> DataFrame:
@@ -25,31 +14,21 @@ def link_edges(records: DataFrame) -> DataFrame:
             .select("plant_url", "wikidata_url").distinct())
 
 
-def plant_components(records: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def plant_components(records: DataFrame) -> DataFrame:
     """One row per distinct plant_url: Component (least plant_url of its
-    component, byte order) and Component_Size (distinct plant_urls in it)."""
-    spark = records.sparkSession
-    shared_folder(spark)
-    edges = link_edges(records).checkpoint()
-    labels = (records.where(F.col("plant_url").isNotNull()).select("plant_url").distinct()
-              .withColumn("label", F.col("plant_url")).checkpoint())
-    for _ in range(max_rounds):
-        link_label = (edges.join(labels, "plant_url").groupBy("wikidata_url")
-                      .agg(F.min("label").alias("label")))
-        offered = (edges.join(link_label, "wikidata_url").groupBy("plant_url")
-                   .agg(F.min("label").alias("offer")))
-        updated = (labels.join(offered, "plant_url", "left")
-                   .select("plant_url", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                           (F.col("offer") < F.col("label")).alias("_changed"))
-                   .checkpoint())
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if not changed:
-            break
-    else:
-        raise RuntimeError(f"plant components did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("Component_Size"))
-    return labels.join(sizes, "label").select("plant_url", F.col("label").alias("Component"), "Component_Size")
+    component, byte order) and Component_Size (distinct plant_urls in it).
+
+    All plants of a knowledge-base link are tied to its least plant, so a link
+    that many plants share adds one row for each and no pairs.
+    """
+    edges = link_edges(records)
+    least = edges.groupBy("wikidata_url").agg(F.min("plant_url").alias("first_plant"))
+    found = connected_components(edges.join(least, "wikidata_url"), "plant_url", "first_plant")
+    plants = records.where(F.col("plant_url").isNotNull()).select("plant_url").distinct()
+    labels = (plants.join(found.withColumnRenamed("node", "plant_url"), "plant_url", "left")
+              .select("plant_url", F.coalesce("component", "plant_url").alias("Component")))
+    sizes = labels.groupBy("Component").agg(F.count(F.lit(1)).alias("Component_Size"))
+    return labels.join(sizes, "Component").select("plant_url", "Component", "Component_Size")
 
 
 PLANT_IDENTITY_COMPONENTS_SQL = """
