@@ -20,6 +20,8 @@ CHUNK_BYTES = 4 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: White space, and every other ASCII character that is no letter or digit.
+PUNCTUATION = _SPACE | np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -82,15 +84,16 @@ def chunks(batches: Iterable[pa.RecordBatch], column: str, limit: int = CHUNK_BY
             begin = end
 
 
-def split_words(column: pa.Array, fold: bool = True) -> Words:
-    """Hash every word of every text; ``fold`` lower-cases A-Z first."""
+def split_words(column: pa.Array, fold: bool = True, separators: np.ndarray = _SPACE) -> Words:
+    """Hash every word of every text; ``fold`` lower-cases A-Z first. ``separators``
+    says for each byte value whether it ends a word."""
     data, offsets = text_buffers(column)
     data = _LOWER[data] if fold else data
     n = len(data)
     if not n:
         none = np.zeros(0, np.int64)
         return Words(np.zeros(0, np.uint64), none, none, np.zeros(len(offsets), np.int64), data, offsets)
-    space = _SPACE[data]
+    space = separators[data]
     edge = np.zeros(n + 1, bool)
     edge[offsets] = True
     before, after = edge[:-1].copy(), edge[1:].copy()
