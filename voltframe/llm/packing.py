@@ -29,7 +29,7 @@ END_TOKEN = 1
 #: Lengths that are tried as third and fourth document of a pattern.
 COMPANIONS = 24
 FIT_STEPS = 60
-CACHED_WORDS = 400_000
+CACHED_WORDS = 800_000
 
 
 class Plan(NamedTuple):
@@ -52,6 +52,36 @@ def _tokenizer(path: str):
     return tokenizer, {"": b""}
 
 
+# The vocabulary writes bytes as printable characters: those that print stand for
+# themselves, the others for the characters from 256 on.
+_PRINTED = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_BYTE_CHARACTERS = dict(zip((b for b in range(256) if b not in _PRINTED), range(256, 512)))
+_LATIN_END = "\u0250"
+
+
+def _ids(tokens) -> bytes:
+    return np.array(tokens, "<u4").tobytes()
+
+
+def _encode_words(words: list[str], tokenizer, known: dict[str, bytes]) -> None:
+    """Add the ids of each word to ``known``. Words of Latin letters, with or without a mark after
+    them, need no normalising or splitting and go to the merge table directly."""
+    rest = []
+    merge = tokenizer.model.tokenize
+    for word in words:
+        stem, mark = (word[:-1], word[-1]) if word[-1] in ".,;:!?" else (word, "")
+        if stem.isalpha() and max(stem) < _LATIN_END and "İ" not in stem and mark in known:
+            letters = stem.lower()
+            if not letters.isascii():
+                letters = letters.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+            known[word] = _ids([t.id for t in merge(letters)]) + known[mark]
+        else:
+            rest.append(word)
+    for begin in range(0, len(rest), 10_000):
+        some = rest[begin:begin + 10_000]
+        known.update(zip(some, (_ids(e.ids) for e in tokenizer.encode_batch_fast(some, add_special_tokens=False))))
+
+
 def encode(texts: list[str], path: str) -> list[bytes]:
     """Ids of each text as little-endian 32-bit integers.
 
@@ -62,11 +92,10 @@ def encode(texts: list[str], path: str) -> list[bytes]:
     words = [text.replace("\n", " ").split(" ") for text in texts]
     if len(known) > CACHED_WORDS:
         known.clear()
+    if len(known) < 2:
         known[""] = b""
-    missing = list({w for part in words for w in part if w not in known})
-    for begin in range(0, len(missing), 10_000):
-        some = missing[begin:begin + 10_000]
-        known.update(zip(some, (np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(some, add_special_tokens=False))))
+        _encode_words(list(".,;:!?"), tokenizer, known)
+    _encode_words([w for w in set().union(*words) if w not in known], tokenizer, known)
     return [b"".join(map(known.__getitem__, part)) for part in words]
 
 
