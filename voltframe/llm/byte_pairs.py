@@ -13,6 +13,7 @@ import hashlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -24,56 +25,70 @@ from voltframe.llm.words import chunks
 
 #: What a text is split into before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_PIECES = 500_000
-_LEVEL_BITS = 8
+CACHED_PIECES = 1_000_000
+#: Ranks a bitmap word stands for, and words at the lower level: room for 2**18 ranks.
+_SIDE = 512
+_BIT = [1 << i for i in range(_SIDE)]
 _CUT = "\0"
 
 
-def merged(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Token ids of one piece: the pair of lowest rank merges first, the leftmost of equals."""
+class RankQueue:
+    """Positions by merge rank, lowest rank and then leftmost position first."""
+
+    def __init__(self):
+        self.buckets: dict[int, list[int]] = {}
+        self.level = [0] * _SIDE
+        self.filled = 0
+
+    def push(self, rank: int, position: int) -> None:
+        if rank in self.buckets:
+            heappush(self.buckets[rank], position)
+        else:
+            self.buckets[rank] = [position]
+            self.level[rank // _SIDE] |= _BIT[rank % _SIDE]
+            self.filled |= _BIT[rank // _SIDE]
+
+    def pop(self) -> tuple[int, int]:
+        high = (self.filled & -self.filled).bit_length() - 1
+        bits = self.level[high]
+        rank = high * _SIDE + (bits & -bits).bit_length() - 1
+        waiting = self.buckets[rank]
+        if len(waiting) > 1:
+            return rank, heappop(waiting)
+        del self.buckets[rank]
+        self.level[high] = bits = bits & (bits - 1)
+        if not bits:
+            self.filled &= self.filled - 1
+        return rank, waiting[0]
+
+
+def merged(piece: bytes, ranks: dict[bytes, int], queue: RankQueue) -> list[int]:
+    """Token ids of one piece; ``queue`` is empty before and after."""
     if piece in ranks:
         return [ranks[piece]]
-    size = len(piece)
-    after, before = list(range(1, size + 1)), list(range(-1, size - 1))
-    pair: list[int | None] = [None] * size
-    buckets: dict[int, list[int]] = {}
-    level: dict[int, int] = {}
-    filled = 0
-
-    for i in range(size - 1):
-        rank = pair[i] = ranks.get(piece[i:i + 2])
-        if rank is not None:
-            buckets.setdefault(rank, []).append(i)
-            high = rank >> _LEVEL_BITS
-            level[high] = level.get(high, 0) | 1 << (rank & 255)
-            filled |= 1 << high
-    while filled:
-        high = (filled & -filled).bit_length() - 1
-        bits = level[high]
-        rank = high << _LEVEL_BITS | (bits & -bits).bit_length() - 1
-        waiting = buckets[rank]
-        i = heappop(waiting)
-        if not waiting:
-            del buckets[rank]
-            level[high] = bits & (bits - 1)
-            if not level[high]:
-                filled ^= 1 << high
+    size, rank_of = len(piece), ranks.get
+    after, before = list(range(1, size + 2)), list(range(-1, size))
+    pair = [rank_of(piece[i:i + 2], -1) for i in range(size - 1)] + [-1]
+    for i, rank in enumerate(pair):
+        if rank >= 0:
+            queue.push(rank, i)
+    while queue.filled:
+        rank, i = queue.pop()
         if pair[i] != rank:
             continue
         gone = after[i]
         end = after[i] = after[gone]
-        pair[gone] = None
+        pair[gone] = pair[i] = -1
         if end < size:
             before[end] = i
-        for left, stop in ((i, after[end] if end < size else None), (before[i], end)):
-            if left < 0:
-                continue
-            rank = pair[left] = ranks.get(piece[left:stop]) if stop is not None else None
-            if rank is not None:
-                heappush(buckets.setdefault(rank, []), left)
-                high = rank >> _LEVEL_BITS
-                level[high] = level.get(high, 0) | 1 << (rank & 255)
-                filled |= 1 << high
+            new = pair[i] = rank_of(piece[i:after[end]], -1)
+            if new >= 0:
+                queue.push(new, i)
+        left = before[i]
+        if left >= 0:
+            new = pair[left] = rank_of(piece[left:end], -1)
+            if new >= 0:
+                queue.push(new, left)
     ids, i = [], 0
     while i < size:
         ids.append(ranks[piece[i:after[i]]])
@@ -96,15 +111,16 @@ class Codec:
         self.split = regex.compile(pattern).findall
         # Where a single blank stands between two other characters, a piece begins.
         self.wide_blank = regex.compile(r" \s|\s ").search
-        self.pieces: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
+        self.queue = RankQueue()
+        self.known: dict[str, bytes] = {}
 
     def _join(self, pieces: Iterable[str]) -> bytes:
-        known, ids = self.pieces, []
+        known, ids = self.known, []
         for piece in pieces:
             found = known.get(piece)
             if found is None:
-                found = np.array(merged(piece.encode(), self.ranks), "<u4").tobytes()
+                tokens = merged(piece.encode(), self.ranks, self.queue)
+                found = pack(f"<{len(tokens)}I", *tokens)
                 if len(piece) < 64:
                     known[piece] = found
             ids.append(found)
@@ -112,12 +128,12 @@ class Codec:
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
-        for known in (self.pieces, self.parts):
-            if len(known) > CACHED_PIECES:
-                known.clear()
+        known = self.known
+        if len(known) > CACHED_PIECES:
+            known.clear()
         if _CUT in text or self.wide_blank(text):
             return self._join(self.split(text))
-        parts, known = text.replace(" ", _CUT + " ").split(_CUT), self.parts
+        parts = text.replace(" ", _CUT + " ").split(_CUT)
         for part in parts:
             if part not in known:
                 known[part] = self._join(self.split(part))
