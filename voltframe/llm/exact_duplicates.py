@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from voltframe.llm.storage import Workspace
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE = "spark.sql.streaming.stateStore"
+#: State on disk, without room reserved ahead in each of its many small stores.
+_ON_DISK = {f"{_STATE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider", f"{_STATE}.rocksdb.allowFAllocate": "false"}
 _PLACE = ["file", "row"]
 
 
@@ -54,15 +55,17 @@ def exact_duplicates(spark: SparkSession, path: str, id_column: str = "doc_id",
     arriving = rows(spark.readStream.schema(schema).parquet(f"{folder}/{{{name}}}"))
     counted = (arriving.select(digest(folded(F.col("text"))).alias("digest"), F.struct("id", "file", "row").alias("last"))
                .groupBy("digest").agg(F.max("last").alias("last"), F.count("*").alias("copies")))
-    before = spark.conf.get(_STATE_STORE, None)
-    spark.conf.set(_STATE_STORE, _ON_DISK)
+    before = {key: spark.conf.get(key, None) for key in _ON_DISK}
+    for key, value in _ON_DISK.items():
+        spark.conf.set(key, value)
     try:
         # A batch repeated after a failure appends the same groups again, which the maxima below absorb.
         (counted.writeStream.outputMode("update").option("checkpointLocation", f"{state}/progress")
          .foreachBatch(lambda batch, _: batch.write.mode("append").parquet(f"{state}/groups"))
          .trigger(availableNow=True).start().awaitTermination())
     finally:
-        spark.conf.set(_STATE_STORE, before) if before else spark.conf.unset(_STATE_STORE)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     stored = spark.read.schema(counted.schema).parquet(f"{state}/groups") if _any_group(spark, state) else spark.createDataFrame([], counted.schema)
     groups = work.keep("groups", stored.groupBy("digest").agg(F.max("last").alias("last"), F.max("copies").alias("copies")))
 
