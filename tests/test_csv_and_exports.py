@@ -21,7 +21,8 @@ FILE_HEADER_ONLY = 'Name,Operator,Source,Method,Output_Raw,Output_MW\n'
 
 
 def test_parse_csv_text():
-    header, records = parse_csv_text(FILE_A)
+    header, records, error = parse_csv_text(FILE_A)
+    assert error is None
     assert header[0] == "Name" and len(records) == 3
     assert records[0][0] == "Dam, upper"
     assert records[1][0] == 'Say "hi"' and records[1][2] is None and records[1][3] is None

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voltframe.sources.store import stored
 from voltframe.functions.capacity import megawatts, megawatts_sql
 from voltframe.functions.text import strip_space, strip_space_sql
 
@@ -52,10 +53,10 @@ def clean_records(records: DataFrame) -> DataFrame:
 
 def latest_listing(records: DataFrame) -> DataFrame:
     """Rows of each area's most recent listing (greatest snapshot_at), whatever
-    their arrival time.  The per-area maximum is a partial aggregate (one row
-    per area); the semi join lets adaptive execution broadcast it when small."""
+    their arrival time.  The latest time of each area is stored first (one row
+    per area), so the records are filtered where they are read, before any shuffle."""
     latest = records.groupBy("area").agg(F.max("snapshot_at").alias("snapshot_at"))
-    return records.join(latest, ["area", "snapshot_at"], "left_semi")
+    return records.join(stored(latest, "latest-listings"), ["area", "snapshot_at"], "left_semi")
 
 
 def valid_plants(plants: DataFrame) -> DataFrame:

@@ -54,7 +54,7 @@ def finish_stack(sums: DataFrame, by: Sequence[str] = BY) -> DataFrame:
     by = list(by)
     stack = sums.select(*by, "Source", round2_total(F.col("_sum")).alias("Total_MW"), "Plant_Count",
                         round2_mean(F.col("_sum"), F.col("Plant_Count")).alias("Avg_MW"))
-    rank = F.row_number().over(_rank_window(by, F.desc("Total_MW"), F.asc("Source")))
+    rank = F.row_number().over(_rank_window(by, _micro(F.col("Total_MW")).desc(), F.asc("Source")))
     return stack.withColumn("Rank", rank.cast("int"))
 
 
@@ -72,7 +72,7 @@ def capacity_by_source(plants: DataFrame, by: Sequence[str] = BY) -> DataFrame:
     totals = (plants.where(F.col("Output_MW").isNotNull() & F.col("Source").isNotNull())
               .groupBy(*by, "Source").agg(F.sum("Output_MW").alias("Total_MW")))
     whole = Window.partitionBy(*by) if by else Window.partitionBy()
-    rank = F.row_number().over(_rank_window(by, F.desc("Total_MW"), F.asc("Source")))
+    rank = F.row_number().over(_rank_window(by, _micro(F.col("Total_MW")).desc(), F.asc("Source")))
     return totals.withColumns({"Listing_MW": F.sum("Total_MW").over(whole),
                                "Rank": rank.cast("int")})
 
@@ -121,7 +121,7 @@ def operator_capacity(plants: DataFrame, by: Sequence[str] = ("area",)) -> DataF
               .groupBy(*by, "Operator")
               .agg(F.count(F.lit(1)).alias("Plants"),
                    F.coalesce(F.sum("Output_MW"), F.lit(0.0)).alias("Total_MW")))
-    rank = F.row_number().over(_rank_window(by, F.desc("Total_MW"), F.asc("Operator")))
+    rank = F.row_number().over(_rank_window(by, _micro(F.col("Total_MW")).desc(), F.asc("Operator")))
     return per_op.withColumn("Rank", rank.cast("int"))
 
 
@@ -158,7 +158,7 @@ _BY_SOURCE_CTE = f"""{CLEAN_RECORDS_CTE},
 t AS (SELECT area, snapshot_at, src AS Source, sum(mw) AS Total_MW
       FROM c WHERE mw IS NOT NULL AND src IS NOT NULL GROUP BY ALL),
 b AS (SELECT *, sum(Total_MW) OVER (PARTITION BY area, snapshot_at) AS Listing_MW,
-             CAST(row_number() OVER (PARTITION BY area, snapshot_at ORDER BY Total_MW DESC, Source) AS INT) AS Rank
+             CAST(row_number() OVER (PARTITION BY area, snapshot_at ORDER BY round_even(Total_MW * 1e6, 0) DESC, Source) AS INT) AS Rank
       FROM t)"""
 
 CAPACITY_BY_SOURCE_SQL = f"WITH {_BY_SOURCE_CTE} SELECT * FROM b"
@@ -190,7 +190,7 @@ l AS (SELECT *, regexp_replace(Operator, '^[\\t\\n\\x{{0B}}\\f\\r\\x{{1C}}-\\x{{
       FROM c WHERE snapshot_at = (SELECT max(snapshot_at) FROM c c2 WHERE c2.area = c.area)),
 g AS (SELECT area, op AS Operator, count(*) AS Plants, coalesce(sum(mw), 0) AS Total_MW
       FROM l WHERE op IS NOT NULL AND op <> '' GROUP BY ALL)
-SELECT *, CAST(row_number() OVER (PARTITION BY area ORDER BY Total_MW DESC, Operator) AS INT) AS Rank FROM g"""
+SELECT *, CAST(row_number() OVER (PARTITION BY area ORDER BY round_even(Total_MW * 1e6, 0) DESC, Operator) AS INT) AS Rank FROM g"""
 
 STACK_LABELS_SQL = f"""
 WITH {_BY_SOURCE_CTE}

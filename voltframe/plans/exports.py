@@ -157,9 +157,10 @@ def export_new_listings(spark: SparkSession, records: DataFrame, out_root: str)
     return spark.read.parquet(manifest)
 
 
-def export_listings_incremental(spark: SparkSession, root: str) -> DataFrame:
+def export_listings_incremental(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Export the listings that are not yet under ``target``; without one, all go to a new folder."""
     return export_new_listings(spark, distinct_records(spark, root),
-                               f"{run_folder(spark, 'export_listings')}/exports")
+                               target or f"{run_folder(spark, 'export_listings')}/exports")
 
 
 # --- end-to-end page ingest --------------------------------------------------

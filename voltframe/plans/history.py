@@ -54,8 +54,8 @@ def read_master(spark: SparkSession, master_path: str) -> DataFrame:
                                 for part in ("plants", "sightings", "areas")})
 
 
-def plant_master_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Build the plant master of all records in a new store and return it."""
+def plant_master_upsert(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Merge all records into the plant master stored under ``target``, by default a new one, and return it."""
     from voltframe.session import run_folder
     # Every part of the master (newest row per plant, first and last
     # sighting, distinct sightings, latest listing per area) is the same with
@@ -63,4 +63,4 @@ def plant_master_upsert(spark: SparkSession, root: str) -> DataFrame:
     cols = ["record_id", "area", "snapshot_at", "ingested_at", "Name", "Operator", "Output", "Source",
             "Method", "plant_url", "wikidata_url"]
     plants = records(spark, root, cols).transform(rec.with_capacity).transform(rec.normalize_text)
-    return upsert_master(spark, f"{run_folder(spark, 'plant_master')}/master", plants)
+    return upsert_master(spark, target or f"{run_folder(spark, 'plant_master')}/master", plants)

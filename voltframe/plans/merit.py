@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from voltframe.functions.capacity import megawatts
 from voltframe.functions.matching import matches_term
@@ -74,3 +75,11 @@ def merit_order_from_records(spark: SparkSession, root: str) -> DataFrame:
     priced = merit.with_blocks(latest).withColumn("MW", megawatts("Output"))
     curve = merit.merit_order(priced, by=("area", "snapshot_at"), order_col="record_id")
     return curve.select("area", "snapshot_at", "Source", "Output_MW", "MarginalCost", "CumCapacity", "Rank")
+
+
+def merit_order_latest_by_fuel_share(spark: SparkSession, root: str) -> DataFrame:
+    """Each block's share of its area's current supply curve, and the share up to and with it; null if the curve is empty of capacity."""
+    total = F.sum("Output_MW").over(Window.partitionBy("area"))
+    whole = F.when(total != 0, total)
+    return merit_order_from_records(spark, root).select(
+        "area", "Source", "MarginalCost", (F.col("Output_MW") / whole).alias("Share"), (F.col("CumCapacity") / whole).alias("Cum_Share"), "Rank")

@@ -3,6 +3,8 @@ and the analyses that start from a saved plant list."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from voltframe.functions.matching import matches_term
 from voltframe.operators import merit, stack
 from voltframe.session import run_folder
 from voltframe.sources import csv_files as cf
+from voltframe.sources.store import stored
 from voltframe.sources.tables import read_table, spread
 
 META = ["export_id", "path", "modified_at", "length"]
@@ -23,8 +26,9 @@ def _files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _content(spark: SparkSession, root: str, ids: DataFrame) -> DataFrame:
-    """Content of the chosen files only (semi join on export_id)."""
-    return spread(read_table(spark, root, "csv_exports", ["export_id", "content"])).join(ids, "export_id", "left_semi")
+    """Content of the chosen files only; their ids are stored first, so that no other content is shuffled."""
+    chosen = stored(ids, "chosen-exports")
+    return spread(read_table(spark, root, "csv_exports", ["export_id", "content"]).join(chosen, "export_id", "left_semi"))
 
 
 def read_plants_csv_records(parsed: DataFrame, files: DataFrame) -> DataFrame:
@@ -61,7 +65,7 @@ def list_snapshots(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
 def latest_files(files: DataFrame, kind: str = "full") -> DataFrame:
     """Per area, the newest file of the kind by modified_at (ties by path,
     descending), whatever the time in its name."""
-    chosen = F.max_by(F.struct("export_id", "path"), F.struct("modified_at", "path"))
+    chosen = F.max_by(F.struct("export_id", "path"), F.struct("modified_at", "path", "export_id"))
     return (files.where(cf.export_kind() == kind).withColumn("area", cf.area_of())
             .groupBy("area").agg(chosen.alias("_f"))
             .select("area", "_f.export_id", "_f.path"))
@@ -85,15 +89,26 @@ def _has_required(required=REQUIRED):
     return ok
 
 
-def latest_rejections(spark: SparkSession, root: str) -> DataFrame:
+def latest_rejections(spark: SparkSession, root: str, tables: tuple[str, ...] = ("csv_exports",)) -> DataFrame:
     """Latest full exports whose header lacks a required column, with the
-    missing columns: the report of files the chart and curve jobs reject."""
-    latest, parsed = _latest_parsed(spark, root)
-    heads = parsed.where(F.col("line_no") == 0).join(latest, "export_id")
+    missing columns: the report of files the chart and curve jobs reject.
+    The files of all ``tables`` count as one collection."""
+    def files(columns: list[str]) -> DataFrame:
+        parts = [read_table(spark, root, name, columns) for name in tables]
+        return reduce(DataFrame.unionByName, parts)
+
+    latest = stored(latest_files(files(META)), "latest-exports")
+    content = files(["export_id", "content"]).join(latest, "export_id", "left_semi")
+    heads = cf.parse_exports(content).where(F.col("line_no") == 0).join(latest, "export_id")
     missing = F.filter(F.array(*[F.lit(c) for c in REQUIRED]), lambda c: ~F.array_contains("header", c))
     return heads.select("area", "export_id", "path", missing.alias("Missing")).where(F.size("Missing") > 0)
 
 
+def latest_export_rejections(spark: SparkSession, root: str) -> DataFrame:
+    """Areas whose latest full export, of current and earlier program versions, can't be charted or priced."""
+    return latest_rejections(spark, root, ("csv_exports", "legacy_exports"))
+
+
 def _accepted_latest(spark: SparkSession, root: str) -> DataFrame:
     latest, parsed = _latest_parsed(spark, root)
     return (parsed.where((F.col("line_no") > 0) & _has_required())
@@ -141,7 +156,7 @@ def latest_source_counts(spark: SparkSession, root: str) -> DataFrame:
 def latest_first_records(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """First n records of each area's latest full export: Name, Output_MW, Source."""
     return (read_latest_snapshot(spark, root).where(F.col("line_no") <= n)
-            .select("area", "line_no", "Name", "Output_MW", "Source"))
+            .select("area", "export_id", "line_no", "Name", "Output_MW", "Source"))
 
 
 def search_latest_snapshot(spark: SparkSession, root: str, term: str = "hydro",

@@ -1,8 +1,9 @@
 """The streaming jobs run over the stored tables as sources.
 
 Each job streams the stored table (in file order) to completion with an
-available-now trigger, keeping its checkpoint and sink in a new run folder,
-and returns the final result read from the sink.
+available-now trigger and returns the result read from its sink. Progress and sink
+lie in the folder ``target``: a later call with the same folder reads only files that
+arrived since. Without one the job starts afresh in a new run folder.
 """
 
 from __future__ import annotations
@@ -20,26 +21,26 @@ def _source(spark: SparkSession, root: str, name: str):
     return f"{folder}/{{{file}}}", spark.read.parquet(path).schema
 
 
-def stream_clean_records(spark: SparkSession, root: str) -> DataFrame:
+def stream_clean_records(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     source, schema = _source(spark, root, "plant_records")
-    base = run_folder(spark, "stream_clean_records")
+    base = target or run_folder(spark, "stream_clean_records")
     return record_stream.clean_records_to_table(spark, source, schema, f"{base}/table", f"{base}/checkpoint")
 
 
-def stream_power_stack(spark: SparkSession, root: str) -> DataFrame:
+def stream_power_stack(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     source, schema = _source(spark, root, "plant_records")
-    base = run_folder(spark, "stream_power_stack")
+    base = target or run_folder(spark, "stream_power_stack")
     return record_stream.power_stack_stream(spark, source, schema, f"{base}/store", f"{base}/checkpoint")
 
 
-def stream_parse_quality(spark: SparkSession, root: str) -> DataFrame:
+def stream_parse_quality(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     source, schema = _source(spark, root, "plant_records")
-    base = run_folder(spark, "stream_parse_quality")
+    base = target or run_folder(spark, "stream_parse_quality")
     return record_stream.parse_quality_stream(spark, source, schema, f"{base}/store", f"{base}/checkpoint")
 
 
-def stream_page_ingest(spark: SparkSession, root: str) -> DataFrame:
+def stream_page_ingest(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     source, schema = _source(spark, root, "stat_pages")
-    base = run_folder(spark, "stream_page_ingest")
+    base = target or run_folder(spark, "stream_page_ingest")
     log = page_stream.log_fetches(spark, source, schema, f"{base}/fetches", f"{base}/checkpoint")
     return page_stream.current_rows(log)

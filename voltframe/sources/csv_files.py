@@ -26,13 +26,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 PLANT_FIELDS = ["Name", "Operator", "Source", "Method", "Output_Raw", "Output_MW"]
 ARROW_SCHEMA = pa.schema([("export_id", pa.int64()), ("line_no", pa.int64()),
                           ("header", pa.list_(pa.string())), ("fields", pa.list_(pa.string())),
-                          ("utf8_bytes", pa.int64())])
+                          ("utf8_bytes", pa.int64()), ("error", pa.string())])
 PARSED_SCHEMA = ("export_id long, line_no long, header array<string>, fields array<string>, "
-                 "utf8_bytes long")
+                 "utf8_bytes long, error string")
 
 
-def parse_csv_text(content: str | None) -> tuple[list[str], list[list[str | None]]]:
-    """Header and data records of one CSV text (blank lines skipped)."""
+def parse_csv_text(content: str | None) -> tuple[list[str], list[list[str | None]], str | None]:
+    """Header and data records of one CSV text (blank lines skipped), and why reading stopped early, if it did."""
     csv.field_size_limit(2**31 - 1)
     tokens = set(NULL_TOKENS)
     reader = csv.reader(io.StringIO(content or "", newline=""))
@@ -46,9 +46,9 @@ def parse_csv_text(content: str | None) -> tuple[list[str], list[list[str | None
             if not rec:
                 continue
             records.append([None if f in tokens else f for f in rec])
-    except csv.Error:
-        pass
-    return header, records
+    except csv.Error as problem:
+        return header, records, str(problem)
+    return header, records, None
 
 
 def _parse_batches(batches):
@@ -56,10 +56,10 @@ def _parse_batches(batches):
         out = []
         for export_id, content in zip(batch.column("export_id").to_pylist(),
                                       batch.column("content").to_pylist()):
-            header, records = parse_csv_text(content)
+            header, records, error = parse_csv_text(content)
             size = len((content or "").encode("utf-8"))
             out.append({"export_id": export_id, "line_no": 0, "header": header, "fields": None,
-                        "utf8_bytes": size})
+                        "utf8_bytes": size, "error": error})
             for line_no, fields in enumerate(records, start=1):
                 out.append({"export_id": export_id, "line_no": line_no, "header": header,
                             "fields": fields, "utf8_bytes": size})
@@ -72,6 +72,11 @@ def parse_exports(files: DataFrame) -> DataFrame:
     return files.select("export_id", "content").mapInArrow(_parse_batches, PARSED_SCHEMA)
 
 
+def damaged_files(parsed: DataFrame) -> DataFrame:
+    """Files that could not be read to their end, and why; the records before that point are kept."""
+    return parsed.where("line_no = 0 AND error IS NOT NULL").select("export_id", F.col("error").alias("Error"))
+
+
 def field(name: str) -> Column:
     """The record's value in the column named exactly ``name``, null when absent."""
     pos = F.array_position("header", F.lit(name))

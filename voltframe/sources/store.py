@@ -7,11 +7,21 @@ version in force and a rerun simply writes the next one.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from voltframe.session import run_folder
 
 MARKER = "_COMMITTED"
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a new folder and read back, so that joins are planned with its true size: a
+    small selection is broadcast to the large table instead of shuffling it."""
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

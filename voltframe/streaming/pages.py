@@ -20,7 +20,7 @@ from voltframe.sources import html_tables
 def log_fetches(spark: SparkSession, source: str, schema, log: str, checkpoint: str,
                 available_now: bool = True) -> DataFrame:
     """Parse arriving pages into the fetch log ``log`` and return the log."""
-    pages = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source)
+    pages = spark.readStream.schema(schema).parquet(source)
     parsed = html_tables.parse_pages(pages, keep=("url", "fetched_at"))
     writer = (parsed.select("page_id", "url", "fetched_at", "has_table", "rows")
               .writeStream.format("parquet").outputMode("append")

@@ -20,10 +20,11 @@ CLEAN_COLUMNS = ["record_id", "area", "snapshot_at", "Name", "Operator", "Source
                  "Output_Raw", "Output_MW"]
 
 
-def record_stream(spark: SparkSession, source: str, schema, max_files: int = 1,
+def record_stream(spark: SparkSession, source: str, schema, max_files: int | None = None,
                   dedupe_within: str | None = None) -> DataFrame:
     """Arriving records with repeated record_ids removed."""
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(source)
+    reader = spark.readStream.schema(schema)
+    stream = (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(source)
     if dedupe_within:
         return stream.withWatermark("ingested_at", dedupe_within).dropDuplicatesWithinWatermark(["record_id"])
     return stream.dropDuplicates(["record_id"])
