@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pyarrow as pa
 
-from voltframe.llm.toxicity import fit, scores, toxicity, word_buckets
+from voltframe.llm.toxicity import BUCKET_BITS, fit, in_windows, scores, toxicity, word_buckets
 
 # Invented insults and sentences, made up for these tests.
 INSULTS = ["blockhead", "nitwit", "dunce"]
@@ -37,7 +37,7 @@ def test_swapping_groups_hardly_changes_the_score():
     probe = word_buckets(pa.array(["many muslims live here", "many christians live here"]))
     gap = {}
     for penalty in (0.0, 1.0):
-        logit = np.log(1 / scores(*fit(buckets, first, labels, penalty), *probe) - 1)
+        logit = np.log(1 / scores(*fit(*in_windows(buckets, first, np.ones(1 << BUCKET_BITS, bool)), labels, penalty), *probe) - 1)
         gap[penalty] = abs(logit[0] - logit[1])
     assert gap[1.0] < 0.2 * gap[0.0]
 

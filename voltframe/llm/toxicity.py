@@ -79,36 +79,50 @@ def scores(weights: np.ndarray, bias: float, buckets: np.ndarray, first: np.ndar
     return 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
 
 
-def fit(buckets: np.ndarray, first: np.ndarray, toxic: np.ndarray, swap_penalty: float = SWAP_PENALTY) -> tuple[np.ndarray, float]:
-    """Weights by bucket and the bias, from labelled texts that all have words."""
+def identity_features() -> list[np.ndarray]:
+    """For each group of terms, the buckets of every term."""
+    return [word_buckets(pa.array(terms))[0].reshape(len(terms), FEATURES) for terms in IDENTITY_TERMS]
+
+
+def telling(texts_with: np.ndarray, toxic_with: np.ndarray, texts: int, toxic_texts: int) -> np.ndarray:
+    """Buckets that toxic texts hold clearly more or less often than chance would have it, and those of identity terms."""
+    share = toxic_texts / max(texts, 1)
+    spread = np.sqrt(np.maximum(texts_with * share * (1 - share), 1e-9))
+    used = (texts_with >= MIN_DOCUMENTS) & (np.abs(toxic_with - texts_with * share) > MIN_DEVIATIONS * spread)
+    used[np.concatenate([group.ravel() for group in identity_features()])] = True
+    return used
+
+
+def in_windows(buckets: np.ndarray, first: np.ndarray, used: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The used buckets, the window of its text that each is in, and how many each text has."""
+    kept = used[buckets]
+    position = np.arange(len(buckets)) - np.repeat(first[:-1], np.diff(first))
+    return buckets[kept], (position[kept] // (WINDOW_WORDS * FEATURES)).astype(np.int32), np.diff(np.concatenate([[0], np.cumsum(kept)])[first])
+
+
+def fit(buckets: np.ndarray, window: np.ndarray, count: np.ndarray, toxic: np.ndarray, swap_penalty: float = SWAP_PENALTY) -> tuple[np.ndarray, float]:
+    """Weights by bucket and the bias, from labelled texts as ``in_windows`` gives them."""
     size = 1 << BUCKET_BITS
-    text = np.repeat(np.arange(len(toxic)), np.diff(first))
-    seen = np.unique(text.astype(np.int64) * size + buckets)
-    label = toxic[seen // size].astype(bool)
-    with_word, in_toxic = np.bincount(seen % size, minlength=size), np.bincount(seen[label] % size, minlength=size)
-    groups = [word_buckets(pa.array(terms))[0].reshape(len(terms), FEATURES) for terms in IDENTITY_TERMS]
-    # Only words that toxic texts hold clearly more or less often than chance would have it.
-    share = toxic.mean() if len(toxic) else 0.0
-    spread = np.sqrt(np.maximum(with_word * share * (1 - share), 1e-9))
-    used = (with_word >= MIN_DOCUMENTS) & (np.abs(in_toxic - with_word * share) > MIN_DEVIATIONS * spread)
-    for group in groups:
-        used[group] = True
-    weights = np.zeros(size)
-    bias = -2.0
-    start, heads = _windows(first)
-    window = np.repeat(np.arange(len(start)), np.diff(np.append(start, len(buckets))))
-    owner = np.repeat(np.arange(len(heads)), np.diff(np.append(heads, len(start))))
+    groups = identity_features()
+    weights, bias = np.zeros(size), -2.0
+    # Every text has one more window, without words, that stands for those not kept.
+    text = np.repeat(np.arange(len(toxic)), count)
+    windows = np.ones(len(toxic), np.int64)
+    np.maximum.at(windows, text, window + 2)
+    heads = np.concatenate([[0], np.cumsum(windows)[:-1]]).astype(np.int64) if len(toxic) else np.zeros(0, np.int64)
+    total = int(windows.sum())
+    owner = np.repeat(np.arange(len(toxic)), windows)
+    window = heads[text] + window
     mentions = [np.bincount(buckets, minlength=size)[g[:, 0]] for g in groups]
-    window, buckets = window[used[buckets]], buckets[used[buckets]]
     square, square_bias = np.full(size, 1e-8), 1e-8
     for _ in range(STEPS if len(toxic) else 0):
-        sums = np.bincount(window, weights[buckets], len(start))
+        sums = np.bincount(window, weights[buckets], total)
         best = np.maximum.reduceat(sums, heads)
         error = 1 / (1 + np.exp(-np.clip(best + bias, -30, 30))) - toxic
         # The gradient reaches the words of each text's most toxic window only.
         top = np.flatnonzero(sums == best[owner])
         top = top[np.unique(owner[top], return_index=True)[1]]
-        blame = np.zeros(len(start))
+        blame = np.zeros(total)
         blame[top] = error
         gradient = np.bincount(buckets, blame[window], size) / len(toxic) + SHRINK * weights
         for group, count in zip(groups, mentions):
@@ -129,6 +143,31 @@ def _labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([part["toxic"], pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(buckets))], ["toxic", "buckets"])
 
 
+def _learned(rows: DataFrame) -> tuple[np.ndarray, float]:
+    """Fit the model; only the words that tell toxic texts from others reach the driver."""
+    size = 1 << BUCKET_BITS
+    texts, toxic_texts = (x or 0 for x in rows.agg(F.count("*"), F.sum("toxic")).first())
+    counted = (rows.select("toxic", F.explode(F.array_distinct("buckets")).alias("bucket")).groupBy("bucket")
+               .agg(F.count("*").alias("texts"), F.sum("toxic").alias("toxic")).toArrow())
+    at = counted["bucket"].to_numpy()
+    used = telling(np.bincount(at, counted["texts"].to_numpy(), size), np.bincount(at, counted["toxic"].to_numpy(), size), texts, toxic_texts)
+    chosen = rows.sparkSession.sparkContext.broadcast(used)
+
+    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch["buckets"]
+            first = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))]).astype(np.int64)
+            buckets, window, count = in_windows(lists.flatten().to_numpy(zero_copy_only=False), first, chosen.value)
+            begin = pa.array(np.concatenate([[0], np.cumsum(count)]).astype(np.int32))
+            yield pa.RecordBatch.from_arrays([batch["toxic"], pa.ListArray.from_arrays(begin, pa.array(buckets)), pa.ListArray.from_arrays(begin, pa.array(window))],
+                                             ["toxic", "buckets", "windows"])
+
+    found = rows.mapInArrow(reduce, "toxic int, buckets array<int>, windows array<int>").toArrow()
+    flat = [np.concatenate([np.zeros(0, np.int32), *(c.flatten().to_numpy(zero_copy_only=False) for c in found[name].chunks)]) for name in ("buckets", "windows")]
+    count = np.concatenate([np.zeros(0, np.int64), *(c.value_lengths().to_numpy(zero_copy_only=False) for c in found["buckets"].chunks)]).astype(np.int64)
+    return fit(*flat, count, found["toxic"].to_numpy().astype(float))
+
+
 def toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic") -> DataFrame:
     """Score every document; learn from those that ``labels`` marks with 0 or 1.
 
@@ -142,13 +181,8 @@ def toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text
     sample = (chosen.where("toxic = 1").orderBy(order).limit(MAX_TOXIC)
               .unionByName(chosen.where("toxic = 0").orderBy(order).limit(MAX_OTHER)))
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    learned = work.keep("labelled", texts.join(F.broadcast(sample), "id").select("text", "toxic").mapInArrow(_labelled, "toxic int, buckets array<int>")
-                        .where(F.size("buckets") > 0)).toArrow().combine_chunks()
-    rows = learned["buckets"].combine_chunks()
-    rows = rows.chunk(0) if isinstance(rows, pa.ChunkedArray) and rows.num_chunks else rows
-    first = np.concatenate([[0], np.cumsum(rows.value_lengths().to_numpy(zero_copy_only=False))]).astype(np.int64) if len(rows) else np.zeros(1, np.int64)
-    buckets = rows.flatten().to_numpy(zero_copy_only=False) if len(rows) else np.zeros(0, np.int32)
-    weights, bias = fit(buckets, first, learned["toxic"].to_numpy().astype(float))
+    labelled = work.keep("labelled", texts.join(F.broadcast(sample), "id").select("text", "toxic").mapInArrow(_labelled, "toxic int, buckets array<int>"))
+    weights, bias = _learned(labelled)
     model = docs.sparkSession.sparkContext.broadcast((weights.astype(np.float32), bias))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
