@@ -26,69 +26,67 @@ from voltframe.llm.words import chunks
 #: What a text is split into before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CACHED_PIECES = 1_000_000
-#: Ranks a bitmap word stands for, and words at the lower level: room for 2**18 ranks.
-_SIDE = 512
+#: Ranks a bitmap word stands for, and words at the lower level: room for 2**16 ranks.
+_SIDE = 256
 _BIT = [1 << i for i in range(_SIDE)]
 _CUT = "\0"
 
 
-class RankQueue:
-    """Positions by merge rank, lowest rank and then leftmost position first."""
+def merged(piece: bytes, ranks: dict[bytes, int], level: list[int]) -> list[int]:
+    """Token ids of one piece: the pair of lowest rank merges first, the leftmost of equals.
 
-    def __init__(self):
-        self.buckets: dict[int, list[int]] = {}
-        self.level = [0] * _SIDE
-        self.filled = 0
-
-    def push(self, rank: int, position: int) -> None:
-        if rank in self.buckets:
-            heappush(self.buckets[rank], position)
-        else:
-            self.buckets[rank] = [position]
-            self.level[rank // _SIDE] |= _BIT[rank % _SIDE]
-            self.filled |= _BIT[rank // _SIDE]
-
-    def pop(self) -> tuple[int, int]:
-        high = (self.filled & -self.filled).bit_length() - 1
-        bits = self.level[high]
-        rank = high * _SIDE + (bits & -bits).bit_length() - 1
-        waiting = self.buckets[rank]
-        if len(waiting) > 1:
-            return rank, heappop(waiting)
-        del self.buckets[rank]
-        self.level[high] = bits = bits & (bits - 1)
-        if not bits:
-            self.filled &= self.filled - 1
-        return rank, waiting[0]
-
-
-def merged(piece: bytes, ranks: dict[bytes, int], queue: RankQueue) -> list[int]:
-    """Token ids of one piece; ``queue`` is empty before and after."""
+    ``level`` is the lower level of the bitmap, _SIDE zeros before and after. The loop is
+    written out in one function, as it runs for every new piece of a corpus.
+    """
     if piece in ranks:
         return [ranks[piece]]
-    size, rank_of = len(piece), ranks.get
+    size, rank_of, bit, side = len(piece), ranks.get, _BIT, _SIDE
     after, before = list(range(1, size + 2)), list(range(-1, size))
     pair = [rank_of(piece[i:i + 2], -1) for i in range(size - 1)] + [-1]
+    buckets: dict[int, list[int]] = {}
+    filled = 0
     for i, rank in enumerate(pair):
         if rank >= 0:
-            queue.push(rank, i)
-    while queue.filled:
-        rank, i = queue.pop()
+            if rank in buckets:
+                buckets[rank].append(i)
+            else:
+                buckets[rank] = [i]
+                level[rank // side] |= bit[rank % side]
+                filled |= bit[rank // side]
+    while filled:
+        high = (filled & -filled).bit_length() - 1
+        bits = level[high]
+        rank = high * side + (bits & -bits).bit_length() - 1
+        waiting = buckets[rank]
+        if len(waiting) > 1:
+            i = heappop(waiting)
+        else:
+            i = waiting[0]
+            del buckets[rank]
+            level[high] = bits = bits & (bits - 1)
+            if not bits:
+                filled &= filled - 1
         if pair[i] != rank:
             continue
         gone = after[i]
         end = after[i] = after[gone]
         pair[gone] = pair[i] = -1
+        left = before[i]
+        changed = []
         if end < size:
             before[end] = i
-            new = pair[i] = rank_of(piece[i:after[end]], -1)
-            if new >= 0:
-                queue.push(new, i)
-        left = before[i]
+            changed.append((i, rank_of(piece[i:after[end]], -1)))
         if left >= 0:
-            new = pair[left] = rank_of(piece[left:end], -1)
-            if new >= 0:
-                queue.push(new, left)
+            changed.append((left, rank_of(piece[left:end], -1)))
+        for i, rank in changed:
+            pair[i] = rank
+            if rank >= 0:
+                if rank in buckets:
+                    heappush(buckets[rank], i)
+                else:
+                    buckets[rank] = [i]
+                    level[rank // side] |= bit[rank % side]
+                    filled |= bit[rank // side]
     ids, i = [], 0
     while i < size:
         ids.append(ranks[piece[i:after[i]]])
@@ -111,7 +109,7 @@ class Codec:
         self.split = regex.compile(pattern).findall
         # Where a single blank stands between two other characters, a piece begins.
         self.wide_blank = regex.compile(r" \s|\s ").search
-        self.queue = RankQueue()
+        self.level = [0] * _SIDE
         self.known: dict[str, bytes] = {}
 
     def _join(self, pieces: Iterable[str]) -> bytes:
@@ -119,7 +117,7 @@ class Codec:
         for piece in pieces:
             found = known.get(piece)
             if found is None:
-                tokens = merged(piece.encode(), self.ranks, self.queue)
+                tokens = merged(piece.encode(), self.ranks, self.level)
                 found = pack(f"<{len(tokens)}I", *tokens)
                 if len(piece) < 64:
                     known[piece] = found
