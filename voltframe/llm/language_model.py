@@ -69,21 +69,32 @@ def features(text: Tokens) -> np.ndarray:
     second = begins[np.diff(text.first) > 1] + 1
     two[second] = 0
     salted = [mix(one + np.uint64(3)), mix(two * np.uint64(5) + np.uint64(7)), mix(mix(one) + two * np.uint64(11))]
-    return np.stack([(x >> np.uint64(64 - FEATURE_BITS)).astype(np.int32) for x in salted])
+    return np.stack([(x >> np.uint64(64 - FEATURE_BITS)).astype(np.int16) for x in salted])
 
 
-def log_probabilities(weights: np.ndarray, bias: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Log probability of every class after each context."""
-    logit = weights[rows[0]] + weights[rows[1]] + weights[rows[2]] + bias
+def _logits(weights: np.ndarray, bias: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    logit = weights[rows[0]]
+    logit += weights[rows[1]]
+    logit += weights[rows[2]]
+    logit += bias
     logit -= logit.max(axis=1, keepdims=True)
-    return logit - np.log(np.exp(logit).sum(axis=1, keepdims=True))
+    return logit
+
+
+def log_probability(weights: np.ndarray, bias: np.ndarray, rows: np.ndarray, label: np.ndarray) -> np.ndarray:
+    """Log probability of each token's class after its context."""
+    logit = _logits(weights, bias, rows)
+    chosen = logit[np.arange(len(label)), label]
+    return chosen - np.log(np.exp(logit, out=logit).sum(axis=1))
 
 
 def improve(weights: np.ndarray, squares: np.ndarray, bias: np.ndarray, rows: np.ndarray, label: np.ndarray) -> None:
     """One gradient step for each minibatch, in place, each row with a rate of its own."""
     for begin in range(0, len(label), MINIBATCH):
         some, right = rows[:, begin:begin + MINIBATCH], label[begin:begin + MINIBATCH]
-        error = np.exp(log_probabilities(weights, bias, some))
+        error = _logits(weights, bias, some)
+        np.exp(error, out=error)
+        error /= error.sum(axis=1, keepdims=True)
         error[np.arange(len(right)), right] -= 1
         for feature in some:
             order = np.argsort(feature, kind="stable")
@@ -186,7 +197,7 @@ def language_scores(docs: DataFrame, held_out: Column, id_column: str = "doc_id"
         for part in chunks(batches, "text", 1 << 20):
             text = tokens(part["text"])
             label, rows = classes(text, own), features(text)
-            chosen = np.concatenate([log_probabilities(weights, bias, rows[:, a:a + MINIBATCH])[np.arange(len(label[a:a + MINIBATCH])), label[a:a + MINIBATCH]]
+            chosen = np.concatenate([log_probability(weights, bias, rows[:, a:a + MINIBATCH], label[a:a + MINIBATCH])
                                      for a in range(0, len(label), MINIBATCH)]) / np.log(10)
             at = np.minimum(np.searchsorted(codes, text.codes), max(len(codes) - 1, 0))
             found = codes[at] == text.codes if len(codes) else np.zeros(len(label), bool)
