@@ -136,7 +136,8 @@ def _patterns(left: np.ndarray, capacity: int) -> np.ndarray:
     if not len(lengths):
         return np.zeros((0, 4), np.int64)
     spread = np.unique(np.concatenate([[0], np.repeat(lengths, np.minimum(left[lengths], 1000))[::max(1, int(np.minimum(left[lengths], 1000).sum()) // COMPANIONS)]]))
-    a, b, c = (x.ravel() for x in np.meshgrid(lengths, spread, spread, indexing="ij"))
+    small = np.int16 if capacity < 1 << 13 else np.int32  # there are some millions of combinations
+    a, b, c = (x.ravel() for x in np.meshgrid(lengths.astype(small), spread.astype(small), spread.astype(small), indexing="ij"))
     d = capacity - a - b - c
     found = np.stack([a, b, c, np.maximum(d, 0)], 1)[(d >= 0) & (left[np.maximum(d, 0)] + (d == 0) > 0)]
     return np.unique(-np.sort(-found, axis=1), axis=0)
