@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["plant_records", "plant_list", "table_rows", "stat_pages", "csv_exports"]
+TABLES = ["plant_records", "plant_list", "table_rows", "stat_pages", "csv_exports", "demand_readings"]
 
 
 def data_root(scale: str) -> str:

@@ -28,6 +28,7 @@ from voltframe.functions.text import strip_space
 _RUN = r"[0-9.,]+"
 _DECIMAL = r"^([0-9]+\.?[0-9]*|\.[0-9]+)$"
 _THOUSANDS_DOT = r"^[0-9]*\.[0-9]{3}$"
+_READ_AS_THOUSANDS = r"^[0-9]+(,[0-9]+|\.[0-9]{3})$"
 _PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
@@ -35,12 +36,8 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def megawatts(text: Column | str) -> Column:
-    """Capacity in MW read from free text; null when no number can be read."""
-    text = _col(text)
-    run = F.regexp_replace(F.regexp_extract(text, _RUN, 0), ",", "")
-    digits = F.when(run.rlike(_THOUSANDS_DOT), F.regexp_replace(run, r"\.", "")).otherwise(run)
-    value = F.when(digits.rlike(_DECIMAL), digits.try_cast("double"))
+def _in_megawatts(value: Column, text: Column) -> Column:
+    """``value`` in MW by the unit found in ``text``."""
     lower = F.lower(text)
     return (
         F.when(lower.contains("kw"), value / 1000.0)
@@ -50,6 +47,22 @@ def megawatts(text: Column | str) -> Column:
     )
 
 
+def megawatts(text: Column | str) -> Column:
+    """Capacity in MW read from free text; null when no number can be read."""
+    text = _col(text)
+    run = F.regexp_replace(F.regexp_extract(text, _RUN, 0), ",", "")
+    digits = F.when(run.rlike(_THOUSANDS_DOT), F.regexp_replace(run, r"\.", "")).otherwise(run)
+    return _in_megawatts(F.when(digits.rlike(_DECIMAL), digits.try_cast("double")), text)
+
+
+def low_megawatts(text: Column | str) -> Column:
+    """The lower reading, in MW, of a capacity whose only separator ``megawatts`` drops although it could
+    be the decimal point ("0.125 MW", "1,5 MW"); null for any other text."""
+    text = _col(text)
+    run = F.regexp_extract(text, _RUN, 0)
+    return _in_megawatts(F.when(run.rlike(_READ_AS_THOUSANDS), F.replace(run, F.lit(","), F.lit(".")).try_cast("double")), text)
+
+
 def plain_number(text: Column | str) -> Column:
     """Strict number reading: optional sign, digits with optional fraction or a
     bare fraction, optional exponent, surrounding white space allowed.  Anything
@@ -94,3 +107,12 @@ def plain_number_sql(c: str) -> str:
     v = (f"(CASE WHEN regexp_matches({t}, '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$') "
          f"THEN CAST({t} AS DOUBLE) END)")
     return f"(CASE WHEN abs({v}) < 'infinity'::DOUBLE THEN {v} END)"
+
+
+def low_megawatts_sql(c: str) -> str:
+    """The same reading as ``low_megawatts`` in DuckDB SQL, for tests."""
+    run, lo = f"regexp_extract({c}, '[0-9.,]+')", f"lower({c})"
+    factor = (f"(CASE WHEN contains({lo}, 'kw') THEN 1e-3 WHEN contains({lo}, 'gw') THEN 1e3 "
+              f"WHEN contains({lo}, 'w') AND NOT contains({lo}, 'mw') THEN 1e-6 ELSE 1 END)")
+    return (f"(CASE WHEN regexp_matches({run}, '^[0-9]+,[0-9]+$') OR regexp_matches({run}, '^[0-9]+[.][0-9][0-9][0-9]$') "
+            f"THEN CAST(replace({run}, ',', '.') AS DOUBLE) * {factor} END)")

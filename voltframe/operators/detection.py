@@ -207,8 +207,8 @@ def page_decisions(bound: DataFrame) -> DataFrame:
             .join(capacity, ["page_id", "layout"], "left").select("page_id", "Detected", "Capacity"))
 
 
-def clean_rows(mapped: DataFrame, resolved: DataFrame) -> DataFrame:
-    """The plant table: one row per table row with its capacity and text cleaned."""
+def clean_rows(mapped: DataFrame, resolved: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The plant table: one row per table row with its capacity and text cleaned, and the columns ``keep``."""
     rows = mapped.join(resolved, "page_id", "left")
     entries = F.map_from_entries(F.transform("mapped", lambda e: F.struct(e["col_name"], e["value"])))
     staged = rows.withColumn("_m", entries)
@@ -231,18 +231,32 @@ def clean_rows(mapped: DataFrame, resolved: DataFrame) -> DataFrame:
     return staged.select(
         *ROW_KEY, *[cleaned[n].alias(n) for n in cleaned], raw.alias("Output_Raw"),
         megawatts(raw).alias("Output_MW"), field("plant_url").alias("plant_url"),
-        field("wikidata_url").alias("wikidata_url"), extra.alias("extra"))
+        field("wikidata_url").alias("wikidata_url"), extra.alias("extra"), *keep)
 
 
-def clean_plants(rows: DataFrame) -> DataFrame:
-    """Table rows -> plant table (detect, rename, resolve, parse, clean).
+def clean_plants(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Table rows -> plant table (detect, rename, resolve, parse, clean), with the input columns ``keep`` as they are.
     One pass profiles the pages; a second binds, renames and cleans each row
     with its page's decisions (a small per-page table, joined on page_id)."""
     decisions = page_decisions(bind(rows))
     decided = bind(rows).join(decisions, "page_id", "left")
     fourth = F.coalesce(F.col("Detected") == "col_3", F.lit(False))
     mapped = decided.withColumn("mapped", mapped_entries(F.col("entries"), fourth))
-    return clean_rows(mapped.drop("Capacity"), decisions.select("page_id", "Capacity"))
+    return clean_rows(mapped.drop("Capacity"), decisions.select("page_id", "Capacity"), keep)
+
+
+COMPLETED_FIELDS = ["page_id", "row_idx", "Name", "Operator", "Source", "Method", "Output_Raw", "Output_MW"]
+
+
+def complete_from_archive(current: DataFrame, archived: DataFrame) -> DataFrame:
+    """One whole row per plant link from two plant tables: a current row if there is one, else the most
+    recently archived (``archived_at``); ties go to the greatest page_id, then row_idx."""
+    both = (current.withColumns({"archived_at": F.lit(None).cast("timestamp_ntz"), "Origin": F.lit("current")})
+            .unionByName(archived.withColumn("Origin", F.lit("archive"))).where(F.col("plant_url").isNotNull()))
+    newest = F.struct(F.col("Origin") == "current", "archived_at", "page_id", "row_idx")
+    return (both.groupBy("plant_url")
+            .agg(F.max_by(F.struct("Origin", *COMPLETED_FIELDS), newest).alias("row"), F.max("archived_at").alias("Last_Archived"))
+            .select("plant_url", "row.*", "Last_Archived"))
 
 
 def profile_unit_columns(rows: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from voltframe.functions.capacity import megawatts, megawatts_sql, unit_class
+from voltframe.functions.capacity import low_megawatts, low_megawatts_sql, megawatts, megawatts_sql, unit_class
 from voltframe.functions.text import strip_space, strip_space_sql
 from voltframe.operators.records import CLEAN_RECORDS_CTE, LISTING
 
@@ -102,6 +102,15 @@ def rejected_plants(records: DataFrame, n: int = 10) -> DataFrame:
         "Output")
 
 
+def capacity_reading_range(plants: DataFrame, by: Sequence[str] = ("area",)) -> DataFrame:
+    """Per fuel, the capacity as read and as it would be if every separator that could be a decimal point
+    were one, with the number of plants in doubt.  ``plants`` carry Output_Raw and Output_MW."""
+    low = low_megawatts("Output_Raw")
+    return (plants.where(F.col("Output_MW").isNotNull() & F.col("Source").isNotNull()).groupBy(*by, "Source")
+            .agg(F.count(F.lit(1)).alias("Plants"), F.count(low).alias("Ambiguous"),
+                 F.sum("Output_MW").alias("Total_MW"), F.sum(F.coalesce(low, "Output_MW")).alias("Low_MW")))
+
+
 # --- DuckDB statements, for tests --------------------------------------------
 
 PARSE_QUALITY_SQL = f"""
@@ -164,3 +173,10 @@ SELECT area, snapshot_at, row_idx, record_id, {strip_space_sql('Name')} AS Name,
        {strip_space_sql('Operator')} AS Operator, src AS Source, Output
 FROM c WHERE mw IS NULL
 QUALIFY row_number() OVER (PARTITION BY area, snapshot_at ORDER BY row_idx, record_id) <= 10"""
+
+CAPACITY_READING_RANGE_SQL = f"""
+WITH {CLEAN_RECORDS_CTE}
+SELECT area, src AS Source, count(*) AS Plants, count({low_megawatts_sql('Output')}) AS Ambiguous, sum(mw) AS Total_MW,
+       sum(coalesce({low_megawatts_sql('Output')}, mw)) AS Low_MW
+FROM c WHERE mw IS NOT NULL AND src IS NOT NULL AND snapshot_at = (SELECT max(snapshot_at) FROM r WHERE r.area = c.area)
+GROUP BY ALL"""

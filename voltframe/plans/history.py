@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltframe.operators import history, stack
+from voltframe.operators import history, stack, timeline
 from voltframe.operators import records as rec
+from voltframe.operators.records import LISTING
 from voltframe.plans.records import _plants
-from voltframe.sources.tables import records
+from voltframe.sources.store import stored
+from voltframe.sources.tables import RECORD_COLUMNS, records
 
 
 def plant_churn(spark: SparkSession, root: str) -> DataFrame:
@@ -64,3 +66,15 @@ def plant_master_upsert(spark: SparkSession, root: str, target: str | None = Non
             "Method", "plant_url", "wikidata_url"]
     plants = records(spark, root, cols).transform(rec.with_capacity).transform(rec.normalize_text)
     return upsert_master(spark, target or f"{run_folder(spark, 'plant_master')}/master", plants)
+
+
+def capacity_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Installed capacity per fuel over all areas at the end of every month."""
+    return timeline.capacity_timeline(_plants(spark, root), records(spark, root, LISTING))
+
+
+def plant_history(spark: SparkSession, root: str) -> DataFrame:
+    """Write every plant's versions as a table and return it, so that any past state can be looked up."""
+    cols = [c for c in RECORD_COLUMNS if c not in ("page_url", "row_idx")]
+    plants = records(spark, root, cols).transform(rec.with_capacity).transform(rec.normalize_text)
+    return stored(timeline.plant_history(plants, records(spark, root, LISTING)), "plant_history")

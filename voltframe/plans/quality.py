@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from voltframe.functions.capacity import megawatts
 from voltframe.operators import quality
 from voltframe.operators import records as rec
-from voltframe.plans.records import _plants
+from voltframe.plans.records import _latest_plants, _plants
 from voltframe.sources.tables import records
 
 
@@ -56,3 +56,8 @@ def preview(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
 
 def rejected_plants(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     return quality.rejected_plants(records(spark, root), n)
+
+
+def capacity_reading_range(spark: SparkSession, root: str) -> DataFrame:
+    """How far each fuel's current capacity could be overstated by decimal separators read as thousands separators."""
+    return quality.capacity_reading_range(_latest_plants(spark, root))
