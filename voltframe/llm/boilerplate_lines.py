@@ -60,6 +60,7 @@ def boilerplate_lines(docs: DataFrame, id_column: str = "doc_id", text_column: s
     cleaned = F.when(F.col("at").isNotNull(), F.array_join(rest, "\n"))
     text = F.when(F.btrim("cleaned", blanks) != "", F.col("cleaned"))
     columns = [F.col(f"doc.`{c}`") if c != text_column else F.coalesce("rest", "text").alias(c) for c in docs.columns if c != "removed_lines"]
+    # Removals grow with the documents, so texts are shuffled to them at every size, never the removals copied to each executor.
     return (docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != text_column)).alias("doc"), F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-            .join(removed, "id", "left").withColumn("cleaned", cleaned).withColumn("rest", text)
+            .join(removed.hint("merge"), "id", "left").withColumn("cleaned", cleaned).withColumn("rest", text)
             .select(*columns, F.when(F.col("rest").isNotNull(), F.size("at")).otherwise(0).alias("removed_lines")))
