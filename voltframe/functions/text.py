@@ -43,7 +43,7 @@ def title_words(c: Column | str) -> Column:
                 F.split(F.regexp_replace(c, r"(\p{L}+)", "\u0000$1\u0000"), "\u0000"),
                 lambda piece: F.when(piece.rlike(r"^\p{L}+$"),
                                      F.concat(F.upper(F.substring(piece, 1, 1)),
-                                              F.lower(F.substring(piece, 2, 1 << 30))))
+                                              F.lower(F.substr(piece, F.lit(2)))))
                 .otherwise(piece),
             ),
             "",

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def distinct_estimate(df: DataFrame, key: str, value: str, rsd: float, exact_below: int = 2000) -> DataFrame:
+def distinct_estimate(df: DataFrame, key: str, value: str, rsd: float, exact_below: int = 150) -> DataFrame:
     """Per ``key``: an estimate of distinct non-null ``value`` within ``rsd``
     relative standard deviation; exact where the estimate is small."""
     est = df.groupBy(key).agg(F.approx_count_distinct(value, rsd).alias("_est"))

@@ -207,9 +207,9 @@ def page_decisions(bound: DataFrame) -> DataFrame:
             .join(capacity, ["page_id", "layout"], "left").select("page_id", "Detected", "Capacity"))
 
 
-def clean_rows(mapped: DataFrame, resolved: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """The plant table: one row per table row with its capacity and text cleaned, and the columns ``keep``."""
-    rows = mapped.join(resolved, "page_id", "left")
+def clean_rows(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The plant table from rows with ``mapped`` entries and their page's ``Capacity`` column: one row per
+    table row with its capacity and text cleaned, and the columns ``keep``."""
     entries = F.map_from_entries(F.transform("mapped", lambda e: F.struct(e["col_name"], e["value"])))
     staged = rows.withColumn("_m", entries)
     cap = F.col("Capacity")
@@ -242,7 +242,7 @@ def clean_plants(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     decided = bind(rows).join(decisions, "page_id", "left")
     fourth = F.coalesce(F.col("Detected") == "col_3", F.lit(False))
     mapped = decided.withColumn("mapped", mapped_entries(F.col("entries"), fourth))
-    return clean_rows(mapped.drop("Capacity"), decisions.select("page_id", "Capacity"), keep)
+    return clean_rows(mapped, keep)
 
 
 COMPLETED_FIELDS = ["page_id", "row_idx", "Name", "Operator", "Source", "Method", "Output_Raw", "Output_MW"]
