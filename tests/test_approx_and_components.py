@@ -6,8 +6,8 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from voltframe.operators import identity
-from voltframe.plans import approx
+from voltframe.operators import approx as sketches, identity
+from voltframe.plans import approx, quality
 from voltframe.plans.records import _latest_plants
 from voltframe.sources.tables import records
 
@@ -87,3 +87,22 @@ def test_long_chain_converges(spark):
     df = spark.createDataFrame(rows, "plant_url string, wikidata_url string")
     got = {r.plant_url: (r.Component, r.Component_Size) for r in identity.plant_components(df).collect()}
     assert got["p7"] == ("p0", 8) and got["q"] == ("q", 1)
+
+
+def test_top_texts(spark):
+    few = spark.createDataFrame([(t,) for t in ["b", "a", "c", "a", "b", None, "d"]], "t string")
+    assert [tuple(r) for r in sketches.top_texts(few, "t", 3).orderBy("Rank").collect()] == [("a", 2, 1), ("b", 2, 2), ("c", 1, 3)]
+    assert sketches.top_texts(few.where("t IS NULL"), "t").collect() == []
+    # 100,000 texts seen once and ten frequent ones, more than a sketch tracks
+    rows = 100_000 + 500 * sum(range(1, 11))
+    many = spark.range(100_000).selectExpr("concat('x', id) AS t").union(
+        spark.range(1, 11).selectExpr("explode(array_repeat(concat('top', id), cast(500 * id AS int))) AS t"))
+    got = {r.t: r.Records_Approx for r in sketches.top_texts(many.repartition(6), "t").collect()}
+    assert set(got) == {f"top{i}" for i in range(1, 11)}
+    assert all(abs(n - 500 * int(t[3:])) <= rows / 1000 for t, n in got.items())
+
+
+def test_top_rejected_values_match_exact_counts(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    exact = [tuple(r) for r in quality.top_rejected_values(spark, root).select("Output", "Records", "Rank").orderBy("Rank").collect()]
+    assert exact and [tuple(r) for r in approx.approx_top_rejected_values(spark, root).orderBy("Rank").collect()] == exact

@@ -69,6 +69,7 @@ def test_latest_snapshot_and_validation(spark, export_root):
     assert report[3].Missing == ["Source"] and report[3].Status == "rejected" and not report[3].Length_OK
     assert report[4].Rows == 0 and report[4].Kind == "valid"
     assert report[5].Status == "skipped" and report[5].Rows is None and report[5].Missing == []
+    assert report[2].Missing == ["Source"]
     # the rejected latest file of QAA-2 gives no curve rows
     assert {r.area for r in snapshots.merit_order_from_latest_export(spark, export_root).collect()} == {"QAA-1"}
 
@@ -103,3 +104,27 @@ def test_valid_export_is_header_only_when_empty(spark, scratch):
     folder = written["valid"].path.replace("file:", "")
     texts = [open(os.path.join(folder, f)).read() for f in os.listdir(folder) if f.startswith("part-")]
     assert texts == [",".join(rec.VALID_COLUMNS) + "\n"]
+
+
+def test_quarantined_files_are_skipped(spark, export_root, scratch):
+    quarantine = f"{scratch}/quarantine"
+    snapshots.csv_export_validation(spark, export_root, quarantine_path=quarantine)
+    assert {r.export_id for r in spark.read.parquet(quarantine).collect()} == {2, 3}
+    read = snapshots.read_plants_csv(spark, export_root, quarantine_path=quarantine)
+    assert {r.export_id for r in read.collect()} == {1}
+    latest = snapshots.read_latest_snapshot(spark, export_root, quarantine_path=quarantine)
+    assert {r.area for r in latest.collect()} == {"QAA-1"}
+
+
+def test_reports_of_latest_exports(spark, export_root):
+    listed = [(r.area, r.path[-19:-4], r.Rank) for r in snapshots.list_snapshots(spark, export_root, n=1).orderBy("area").collect()]
+    assert listed == [("QAA-1", "20250101_000000", 1), ("QAA-2", "20250101_000000", 1)]
+    summary = {r.area: r for r in snapshots.summarize_latest_snapshot(spark, export_root).collect()}
+    assert (summary["QAA-1"].Rows, summary["QAA-1"].Valid, summary["QAA-1"].Min_MW, summary["QAA-1"].Max_MW) == (3, 2, 0.001, 5.0)
+    assert (summary["QAA-2"].Rows, summary["QAA-2"].Valid, summary["QAA-2"].Total_MW) == (2, 1, 7.5)
+    chart = snapshots.stack_chart_from_latest(spark, export_root).orderBy("Rank").collect()
+    assert [(r.area, r.Source, r.Rank) for r in chart] == [("QAA-1", "hydro", 1), ("QAA-1", "solar", 2)]
+    found = snapshots.search_latest_snapshot(spark, export_root, "HYDRO").collect()
+    assert [(r.export_id, r.line_no, r.Name) for r in found] == [(1, 1, "Dam, upper")]
+    shown = {(r.area, r.Kind, r.line_no, r.Name) for r in snapshots.preview_latest_exports(spark, export_root, n=1).collect()}
+    assert shown == {("QAA-1", "full", 1, "Dam, upper"), ("QAA-2", "full", 1, "Reordered")}

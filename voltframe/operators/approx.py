@@ -5,12 +5,13 @@ which merge map-side, so even a hot area sends one small sketch per task.
 Sketches are not exact for small counts, so groups whose estimate is small
 (below ``exact_below``) are recounted exactly: by definition they hold few
 distinct values, so the recount's shuffle is small.
+Frequent texts come from a frequent-items sketch (``approx_top_k``) of bounded size.
 Percentiles use Spark's Greenwald-Khanna summaries (``percentile_approx``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -40,6 +41,20 @@ def approx_distinct_plants(records: DataFrame) -> DataFrame:
     return listings.join(est, "area").select("area", "Listings", F.col("estimate").alias("Plants_Approx"))
 
 
+def top_texts(df: DataFrame, value: str, k: int = 10, tracked: int = 20_000) -> DataFrame:
+    """The k most frequent non-null texts with estimated counts, ties by text.
+
+    Each task keeps one sketch of at most ``tracked`` texts and only sketches are
+    merged, however many texts there are.  Counts are exact while all distinct texts fit; beyond that
+    they are off by at most about 3.5 / ``tracked`` of the rows (0.02% as set).
+    """
+    top = df.where(F.col(value).isNotNull()).agg(F.expr(f"approx_top_k({value}, {tracked // 2}, {tracked})").alias("_top"))
+    found = top.select(F.inline("_top")).select(F.col("item").alias(value), F.col("count").alias("Records_Approx"))
+    ranked = Window.partitionBy().orderBy(F.desc("Records_Approx"), F.asc(value))
+    return (found.orderBy(F.desc("Records_Approx"), F.asc(value)).limit(k)
+            .withColumn("Rank", F.row_number().over(ranked).cast("int")))
+
+
 def capacity_percentiles(plants: DataFrame, by: list[str], accuracy: int = 10000) -> DataFrame:
     """N and approximate P50, P90, P99 of Output_MW per group (rank error
     about 1/accuracy of N)."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltframe.operators import approx, identity, quality
+from voltframe.operators import approx, identity
 from voltframe.plans.quality import rejected_texts
 from voltframe.plans.records import _latest_plants
 from voltframe.sources.tables import records
@@ -23,11 +23,9 @@ def approx_capacity_percentiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_top_rejected_values(spark: SparkSession, root: str) -> DataFrame:
-    """The ten most frequent unparseable texts.  Counts are taken on the
-    rejected rows only, which are de-duplicated after the filter, so the
-    shuffle covers a fraction of the table; the counts are exact."""
-    top = quality.top_rejected_values(rejected_texts(spark, root))
-    return top.select("Output", top["Records"].alias("Records_Approx"), "Rank")
+    """The ten most frequent unparseable texts with estimated counts.  Rejected rows are
+    filtered before repeated arrivals are removed; after that only sketches are shuffled."""
+    return approx.top_texts(rejected_texts(spark, root), "Output")
 
 
 def plant_identity_components(spark: SparkSession, root: str) -> DataFrame:

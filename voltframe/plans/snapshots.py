@@ -20,9 +20,13 @@ META = ["export_id", "path", "modified_at", "length"]
 REQUIRED = ["Output_MW", "Source"]
 
 
-def _files(spark: SparkSession, root: str) -> DataFrame:
-    """File metadata only; the content column is not read."""
-    return read_table(spark, root, "csv_exports", META)
+def _files(spark: SparkSession, root: str, quarantine_path: str | None = None) -> DataFrame:
+    """File metadata only; the content column is not read.  Files listed in the
+    quarantine table that ``csv_export_validation`` wrote are left out."""
+    files = read_table(spark, root, "csv_exports", META)
+    if quarantine_path is None:
+        return files
+    return files.join(spark.read.parquet(quarantine_path).select("export_id"), "export_id", "left_anti")
 
 
 def _content(spark: SparkSession, root: str, ids: DataFrame) -> DataFrame:
@@ -39,18 +43,18 @@ def read_plants_csv_records(parsed: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def read_plants_csv(spark: SparkSession, root: str, require: tuple[str, ...] = (),
-                    report_path: str | None = None) -> DataFrame:
-    """Records of every stored CSV file.  Files whose header lacks a column in
-    ``require`` give no rows; they are written, with the missing columns, to
-    ``report_path`` (a new folder) when one is given."""
-    files = _files(spark, root).where(cf.is_csv())
+                    report_path: str | None = None, quarantine_path: str | None = None) -> DataFrame:
+    """Records of every stored CSV file outside the quarantine.  Files whose header
+    lacks a column in ``require`` give no rows; they are always written, with the missing
+    columns, to ``report_path`` (a new folder), by default ``rejected-files`` in the run's folder."""
+    files = _files(spark, root, quarantine_path).where(cf.is_csv())
     parsed = cf.parse_exports(_content(spark, root, files.select("export_id")))
     if require:
         missing = F.filter(F.array(*[F.lit(c) for c in require]), lambda c: ~F.array_contains("header", c))
         heads = parsed.where(F.col("line_no") == 0).select("export_id", missing.alias("Missing"))
         rejected = heads.where(F.size("Missing") > 0)
-        if report_path:
-            rejected.join(files.select("export_id", "path"), "export_id").write.parquet(report_path)
+        report_path = report_path or f"{run_folder(spark, 'read_plants_csv')}/rejected-files"
+        rejected.join(files.select("export_id", "path"), "export_id").write.parquet(report_path)
         parsed = parsed.join(rejected.select("export_id"), "export_id", "left_anti")
     return read_plants_csv_records(parsed, files)
 
@@ -71,13 +75,17 @@ def latest_files(files: DataFrame, kind: str = "full") -> DataFrame:
             .select("area", "_f.export_id", "_f.path"))
 
 
-def _latest_parsed(spark: SparkSession, root: str, kind: str = "full") -> tuple[DataFrame, DataFrame]:
-    latest = latest_files(_files(spark, root), kind)
+def _latest_parsed(spark: SparkSession, root: str, kind: str = "full",
+                   quarantine_path: str | None = None) -> tuple[DataFrame, DataFrame]:
+    latest = latest_files(_files(spark, root, quarantine_path), kind)
     return latest, cf.parse_exports(_content(spark, root, latest.select("export_id")))
 
 
-def read_latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    latest, parsed = _latest_parsed(spark, root)
+def read_latest_snapshot(spark: SparkSession, root: str, kind: str = "full",
+                         quarantine_path: str | None = None) -> DataFrame:
+    """Records of each area's newest export of the kind ('full' or 'valid'); with a
+    quarantine, of its newest one outside it."""
+    latest, parsed = _latest_parsed(spark, root, kind, quarantine_path)
     return (parsed.where(F.col("line_no") > 0).join(latest.select("export_id", "area"), "export_id")
             .select("area", "export_id", "line_no", *[cf.field(c).alias(c) for c in cf.PLANT_FIELDS]))
 
@@ -109,14 +117,15 @@ def latest_export_rejections(spark: SparkSession, root: str) -> DataFrame:
     return latest_rejections(spark, root, ("csv_exports", "legacy_exports"))
 
 
-def _accepted_latest(spark: SparkSession, root: str) -> DataFrame:
-    latest, parsed = _latest_parsed(spark, root)
+def _accepted_latest(spark: SparkSession, root: str, quarantine_path: str | None = None) -> DataFrame:
+    latest, parsed = _latest_parsed(spark, root, quarantine_path=quarantine_path)
     return (parsed.where((F.col("line_no") > 0) & _has_required())
             .join(latest.select("export_id", "area"), "export_id"))
 
 
-def merit_order_from_latest_export(spark: SparkSession, root: str) -> DataFrame:
-    recs = _accepted_latest(spark, root).select(
+def merit_order_from_latest_export(spark: SparkSession, root: str, quarantine_path: str | None = None) -> DataFrame:
+    """Supply curve of each area's latest full export; with a quarantine, of the latest one outside it."""
+    recs = _accepted_latest(spark, root, quarantine_path).select(
         "area", "line_no", cf.field("Source").alias("Source"), cf.field("Method").alias("Method"),
         cf.field("Output_MW").alias("Output_MW"))
     priced = merit.priced_plants(recs)
@@ -124,12 +133,14 @@ def merit_order_from_latest_export(spark: SparkSession, root: str) -> DataFrame:
         "area", "Source", "Output_MW", "MarginalCost", "CumCapacity", "Rank")
 
 
-def stack_chart_from_latest(spark: SparkSession, root: str, report_path: str | None = None) -> DataFrame:
+def stack_chart_from_latest(spark: SparkSession, root: str, report_path: str | None = None,
+                            quarantine_path: str | None = None) -> DataFrame:
     """Segments and labels of each area's latest full export; files lacking a
-    required column give no rows and are written to ``report_path`` when given."""
+    required column give no rows and are written to ``report_path`` when given.
+    With a quarantine, an area's latest file outside it is charted."""
     if report_path:
         latest_rejections(spark, root).write.parquet(report_path)
-    recs = _accepted_latest(spark, root).select(
+    recs = _accepted_latest(spark, root, quarantine_path).select(
         "area", cf.field("Source").alias("Source"), plain_number(cf.field("Output_MW")).alias("Output_MW"))
     by_source = stack.capacity_by_source(recs, by=("area",))
     seg = stack.stack_segments(by_source, by=("area",))
@@ -215,7 +226,7 @@ def validate_exports(files: DataFrame, parsed: DataFrame) -> DataFrame:
 
 def csv_export_validation(spark: SparkSession, root: str, quarantine_path: str | None = None) -> DataFrame:
     """Validate every stored file and write the rejected ones to a quarantine
-    table (export_id, path, Missing) that later jobs can exclude."""
+    table (export_id, path, Missing), which later jobs skip when given its ``quarantine_path``."""
     files = read_table(spark, root, "csv_exports", ["export_id", "path", "length", "content"])
     parsed = cf.parse_exports(spread(files))
     report = validate_exports(files.select("export_id", "path", "length"), parsed)
