@@ -4,7 +4,7 @@ import re
 import numpy as np
 import pytest
 
-from voltframe.llm.quality import byte_log_p, kneser_ney, quality_rules
+from voltframe.llm.quality import byte_log_p, fourgrams, kneser_ney, last_byte_log_p, quality_rules
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -43,3 +43,24 @@ def test_probabilities_of_every_context_sum_to_one():
     model = kneser_ney(codes, counts)
     for context in (0x6161, 0x6263, 0x7A7A):
         assert np.exp(byte_log_p(model, (context << 8) + np.arange(256))).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_probabilities_after_three_bytes_sum_to_one():
+    rng = np.random.default_rng(2)
+    codes, counts = np.unique(sum(rng.integers(97, 103, 5000) << 8 * k for k in range(4)), return_counts=True)
+    model = fourgrams(codes, counts)
+    for context in (0x616161, 0x626364, 0x7A7A7A):
+        assert np.exp(last_byte_log_p(model, ((context << 8) + np.arange(256)).astype(np.uint32))).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_junk_is_rejected_though_it_is_common(spark):
+    # Invented prose; every eighth text is deliberately spoilt with signs between its words.
+    rng = random.Random(3)
+    parts = ["ri", "ver", "sto", "ne", "wal", "king", "slow", "ly", "the", "an", "er", "ed"]
+    rows = []
+    for i in range(800):
+        words = ["".join(rng.choices(parts, k=rng.choice([1, 2, 3]))) for _ in range(rng.choice([40, 150, 400]))]
+        rows.append((i, (" | " if i % 16 == 0 else "%%% " if i % 16 == 8 else " ").join(words), "en"))
+    got = quality_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert not any(r.kept for r in got if r.doc_id % 8 == 0)
+    assert sum(not r.kept for r in got if r.doc_id % 8) <= 7
