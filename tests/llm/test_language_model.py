@@ -41,3 +41,11 @@ def test_nothing_to_learn_from(spark):
     assert language_scores(spark.createDataFrame([], SCHEMA), F.lit(False)).count() == 0
     got = language_scores(spark.createDataFrame([(1, "a b", 0)], SCHEMA), F.lit(True)).first()
     assert (got.n_tokens, got.n_known, got.train_tokens, got.base_score) == (3, 0, 0, 0.0)
+
+
+def test_table_of_frequent_words_stays_within_its_bound(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "MAX_FREQUENT", 10)
+    counts = spark.createDataFrame([(i, 1000 + i) for i in range(1, 31)], "code long, n long")
+    assert language_model._least_frequent(counts) == 1021
+    assert language_model._least_frequent(counts.withColumn("n", F.lit(5000))) == 5001
+    assert language_model._least_frequent(counts.limit(0)) == 1

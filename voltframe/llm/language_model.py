@@ -147,6 +147,17 @@ def _trained(texts: DataFrame, own: np.ndarray, bias: np.ndarray, weights: np.nd
     return learned
 
 
+def _least_frequent(counts: DataFrame) -> int:
+    """The least count from which on all words fit into the table that every task gets.
+
+    Few different counts occur: their number is at most the root of twice the tokens.
+    """
+    by_count = counts.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n")).toArrow()
+    least = by_count["n"].to_numpy()
+    fitting = int((np.cumsum(by_count["words"].to_numpy()) <= MAX_FREQUENT).sum())
+    return int(least[fitting - 1]) if fitting else int(least.max(initial=0)) + 1
+
+
 def language_scores(docs: DataFrame, held_out: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Score every document, learning from those that are not ``held_out``.
 
@@ -176,14 +187,7 @@ def language_scores(docs: DataFrame, held_out: Column, id_column: str = "doc_id"
     for step in range(PASSES if total else 0):
         weights = _trained(training, own, bias, weights, work, step)
 
-    # The least count from which on all words fit into the table that every task gets.
-    by_count = counts.groupBy(F.least("n", F.lit(1000)).alias("n")).count().orderBy(F.desc("n")).collect()
-    least, held = 1001, 0
-    for row in by_count:
-        held += row["count"]
-        if held > MAX_FREQUENT:
-            break
-        least = row["n"]
+    least = _least_frequent(counts)
     frequent = counts.where(F.col("n") >= least).select("code", "n").toArrow()
     codes = frequent["code"].to_numpy().view(np.uint64)
     order = np.argsort(codes)
