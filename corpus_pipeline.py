@@ -37,8 +37,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def clean_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Remove lines that many sites share; the other columns stay as they are, but for the length."""
-    cleaned = boilerplate_lines(docs).drop("removed_lines")
+    """Remove lines that many sites share; the other columns stay as they are, but for the length.
+
+    Documents made up mostly of such lines stay whole, so that the next stage can tell copies.
+    """
+    cleaned = boilerplate_lines(docs, keep_copies=True).drop("removed_lines")
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return cleaned.select(docs.columns)

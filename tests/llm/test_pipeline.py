@@ -27,3 +27,17 @@ def test_stages_keep_the_columns_of_an_empty_table(spark, data_dir):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         result = stage(spark, docs, root)
         assert result.dtypes == docs.dtypes and result.count() == 0
+
+
+def test_edited_copies_on_many_sites_are_dropped(spark, scratch):
+    # Invented prose: one text on eight sites, each with a line of its own, and other texts with a shared footer.
+    rng = random.Random(8)
+    words = [f"word{i}" for i in range(500)]
+    lines = [" ".join(rng.choices(words, k=20)) for _ in range(10)]
+    rows = [(i, "\n".join([*lines, f"edited by site {i}"]), f"s{i}") for i in range(8)]
+    rows += [(i, " ".join(rng.choices(words, k=80)) + "\nAll rights reserved by us.", f"s{i}") for i in range(10, 18)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    left = corpus_pipeline.drop_near_duplicates(spark, corpus_pipeline.clean_lines(spark, docs, scratch), scratch)
+    texts = {r.doc_id: r.text for r in left.collect()}
+    assert set(texts) == {0, *range(10, 18)}
+    assert [i for i, t in texts.items() if "rights" in t] == [10]

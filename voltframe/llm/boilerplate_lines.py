@@ -27,13 +27,19 @@ def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 
 
-def boilerplate_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", site_column: str = "source") -> DataFrame:
+def _words(text: Column) -> Column:
+    return F.size(F.split(F.btrim(text, F.lit(_BLANKS)), f"[{_BLANKS}]+"))
+
+
+def boilerplate_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", site_column: str = "source", keep_copies: bool = False) -> DataFrame:
     """Remove boilerplate lines from every document but the one with the smallest id.
 
     Returns the rows and columns of ``docs`` with the text cleaned, and ``removed_lines``
     (it replaces a column of that name). Lines are compared without white space at their ends.
     A document made up of nothing but shared lines is a copy of others as a whole;
-    it stays as it is, for document deduplication to judge. Null and empty texts stay
+    it stays as it is, for document deduplication to judge. With ``keep_copies``, so does one
+    with most of its words in shared lines: an edited copy cut down to its edits would no longer resemble
+    its original. Null and empty texts stay
     too, and so do rows with a null id. A null site counts as one site of its own.
     """
     work = Workspace(docs.sparkSession, "boilerplate-lines")
@@ -58,7 +64,10 @@ def boilerplate_lines(docs: DataFrame, id_column: str = "doc_id", text_column: s
     removed = work.keep("removed", lines.join(shared, "key").where("id != first_id").groupBy("id").agg(F.collect_set("at").alias("at")))
     rest = F.filter(_lines(F.col("text")), lambda _, i: ~F.array_contains("at", i))
     cleaned = F.when(F.col("at").isNotNull(), F.array_join(rest, "\n"))
-    text = F.when(F.btrim("cleaned", blanks) != "", F.col("cleaned"))
+    own = F.btrim("cleaned", blanks) != ""
+    if keep_copies:
+        own &= 2 * _words(F.col("cleaned")) >= _words(F.col("text"))
+    text = F.when(own, F.col("cleaned"))
     columns = [F.col(f"doc.`{c}`") if c != text_column else F.coalesce("rest", "text").alias(c) for c in docs.columns if c != "removed_lines"]
     # Removals grow with the documents, so texts are shuffled to them at every size, never the removals copied to each executor.
     return (docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != text_column)).alias("doc"), F.col(id_column).alias("id"), F.col(text_column).alias("text"))
