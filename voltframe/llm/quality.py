@@ -3,7 +3,7 @@
 Perplexity is that of a modified Kneser-Ney model of runs of four bytes. A model that
 learns from poor documents finds them usual, so a first one, of byte trigrams, is counted
 over all documents, and the second only over the middle half that the first finds in each
-language. Both are held in arrays sorted by code; what they hold levels off as the corpus
+language and held in arrays sorted by code. What they hold levels off as the corpus
 grows, since text has few different runs of bytes.
 
 Each language gets a band of usual perplexities, from the quartiles of its own documents;
@@ -40,13 +40,11 @@ _BLANKS = " \t\n\v\f\r"
 
 
 class Trigrams(NamedTuple):
-    """Natural-log probabilities: of seen trigrams by sorted code, of bytes
-    after one byte, and the weight that each pair leaves to the latter."""
+    """Natural-log probabilities of every byte after each seen pair of bytes, and after
+    single bytes for all other pairs; ``row`` says where those after a pair begin."""
 
-    codes: np.ndarray
+    row: np.ndarray
     log_p: np.ndarray
-    log_lower: np.ndarray
-    log_rest: np.ndarray
 
 
 class Fourgrams(NamedTuple):
@@ -79,11 +77,8 @@ def _table(codes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
 
 
 def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(1 << 24, np.int32)
     for part in chunks(batches, "text"):
-        np.add.at(counts, byte_codes(part["text"], 3)[0], 1)
-    seen = np.flatnonzero(counts)
-    yield _table(seen, counts[seen])
+        yield _table(*np.unique(byte_codes(part["text"], 3)[0], return_counts=True))
 
 
 def _smoothed(context: np.ndarray, counts: np.ndarray, contexts: int) -> tuple[np.ndarray, np.ndarray]:
@@ -111,16 +106,18 @@ def kneser_ney(codes: np.ndarray, counts: np.ndarray) -> Trigrams:
     lower[pairs >> 8, pairs & 0xFF] += share
     share, left = _smoothed(codes >> 8, counts, 1 << 16)
     p = share + left[codes >> 8] * lower.ravel()[codes & 0xFFFF]
-    return Trigrams(codes.astype(np.uint32), np.log(p).astype(np.float32), np.log(lower).ravel().astype(np.float32), np.log(np.maximum(left, 1e-12)).astype(np.float32))
+    seen = np.unique(codes >> 8)
+    row = np.arange(1 << 16) & 0xFF
+    row[seen] = 256 + np.arange(len(seen))
+    row = (row << 8).astype(np.int32)
+    log_p = np.concatenate([np.log(lower), np.log(np.maximum(left[seen], 1e-12))[:, None] + np.log(lower[seen & 0xFF])]).ravel()
+    log_p[row[codes >> 8] + (codes & 0xFF)] = np.log(p)
+    return Trigrams(row, log_p.astype(np.float32))
 
 
 def byte_log_p(model: Trigrams, codes: np.ndarray) -> np.ndarray:
     """Log probability of each trigram's last byte."""
-    at = np.minimum(np.searchsorted(model.codes, codes), len(model.codes) - 1)
-    log_p = model.log_p[at]
-    new = np.flatnonzero(model.codes[at] != codes)
-    log_p[new] = model.log_rest[codes[new] >> 8] + model.log_lower[codes[new] & 0xFFFF]
-    return log_p
+    return model.log_p[model.row[codes >> 8] + (codes & 0xFF)]
 
 
 def fourgrams(codes: np.ndarray, counts: np.ndarray) -> Fourgrams:
@@ -180,7 +177,7 @@ def fit(texts: DataFrame, work: Workspace) -> Fourgrams:
             yield pa.RecordBatch.from_arrays([part["lang"], pa.array(np.diff(offsets)), pa.array(_loss(byte_log_p(first.value, codes), offsets))], ["lang", "size", "loss"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in chunks(batches, "text", 16 << 20):
+        for part in chunks(batches, "text"):
             codes, offsets = byte_codes(part["text"], 4)
             size = np.diff(offsets)
             middle, low, high = (part[c].to_numpy() for c in ("middle", "low", "high"))

@@ -39,15 +39,40 @@ def mix(x: np.ndarray) -> np.ndarray:
 _BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * _ODD)
 
 
-@lru_cache(maxsize=1)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    base, inverse = 0xD6E8FEB86659FD93, pow(0xD6E8FEB86659FD93, -1, 1 << 64)
-    out = []
-    for factor in (base, inverse):
-        steps = np.full(n, factor, np.uint64)
-        steps[0] = 1
-        out.append(np.multiply.accumulate(steps))
-    return out[0], out[1]
+#: Bytes hashed at a time.
+_STEP = 1 << 16
+_BASE, _INVERSE = 0xD6E8FEB86659FD93, pow(0xD6E8FEB86659FD93, -1, 1 << 64)
+
+
+@lru_cache(maxsize=4)
+def _powers(factor: int) -> np.ndarray:
+    """The first powers of a factor, modulo 2**64; others are products of two of them."""
+    steps = np.full(_STEP, factor, np.uint64)
+    steps[0] = 1
+    return np.multiply.accumulate(steps)
+
+
+def _word_sums(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The hash sum of every word's bytes, from running sums over one step of the text after another."""
+    low, high = _powers(_BASE), _powers(pow(_BASE, _STEP, 1 << 64))
+    before, after = np.empty(len(start), np.uint64), np.empty(len(end), np.uint64)
+    carried = np.uint64(0)
+    for step, begin in enumerate(range(0, len(data), _STEP)):
+        part = data[begin:begin + _STEP]
+        sums = np.empty(len(part) + 1, np.uint64)
+        sums[0] = carried
+        np.multiply(_BYTE_CODES[part], low[:len(part)] * high[step], out=sums[1:])
+        np.cumsum(sums, out=sums)
+        a, b = np.searchsorted(start, [begin, begin + len(part)])
+        before[a:b] = sums[start[a:b] - begin]
+        a, b = np.searchsorted(end, [begin + 1, begin + len(part) + 1])
+        after[a:b] = sums[end[a:b] - begin]
+        carried = sums[-1]
+    down, down_high = _powers(_INVERSE), _powers(pow(_INVERSE, _STEP, 1 << 64))
+    after -= before
+    after *= down[start & (_STEP - 1)]
+    after *= down_high[start >> 16]
+    return after
 
 
 class Words(NamedTuple):
@@ -94,16 +119,17 @@ def split_words(column: pa.Array, fold: bool = True, separators: np.ndarray = _S
         none = np.zeros(0, np.int64)
         return Words(np.zeros(0, np.uint64), none, none, np.zeros(len(offsets), np.int64), data, offsets)
     space = separators[data]
-    edge = np.zeros(n + 1, bool)
-    edge[offsets] = True
-    before, after = edge[:-1].copy(), edge[1:].copy()
+    before = np.zeros(n + 1, bool)
+    before[offsets] = True
+    after = before[1:].copy()
+    before = before[:-1]
     before[1:] |= space[:-1]
     after[:-1] |= space[1:]
-    start, end = np.flatnonzero(~space & before), np.flatnonzero(~space & after) + 1
-    up, down = _powers(1 << max(23, int(n).bit_length()))
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[data] * up[:n], out=sums[1:])
-    hashes = mix((sums[end] - sums[start]) * down[start] + (end - start).astype(np.uint64) * _ODD)
+    np.logical_not(space, out=space)
+    before &= space
+    after &= space
+    start, end = np.flatnonzero(before), np.flatnonzero(after) + 1
+    hashes = mix(_word_sums(data, start, end) + (end - start).astype(np.uint64) * _ODD)
     return Words(hashes, start, end, np.searchsorted(start, offsets), data, offsets)
 
 
