@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from voltframe.llm import (
     boilerplate_lines as lines, byte_pairs, exact_duplicates as exact, language_model, near_duplicates as near,
-    packing, quality, sharding, toxicity, web_archives as archives,
+    packing, quality, sharding, token_counts as tokens, toxicity, web_archives as archives,
 )
 from voltframe.session import table_path
 from voltframe.sources.tables import read_table
@@ -23,6 +23,8 @@ SHARD_DIMENSIONS = ["source", "lang", "n_chars", "doc_id"]
 TOXIC_FROM = 0.7
 WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+COUNTED_VOCABULARY = "byte_bpe_50k.json"
+TOKEN_LIMIT = 512
 
 
 def vocabulary(name: str, folder: str | None) -> str:
@@ -87,3 +89,9 @@ def web_archives(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str, vocabularies: str | None = None) -> DataFrame:
     """Every document's place in training sequences of 4,096 tokens."""
     return packing.pack(read_table(spark, root, "documents", ["doc_id", "text"]), vocabulary(WORD_VOCABULARY, vocabularies))
+
+
+def token_counts(spark: SparkSession, root: str, vocabularies: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document, and whether it has more than 512 tokens."""
+    counted = tokens.token_counts(read_table(spark, root, "documents", ["doc_id", "text"]), vocabulary(COUNTED_VOCABULARY, vocabularies))
+    return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
