@@ -16,12 +16,16 @@ from voltframe.sources.store import stored
 TOLERANCE = 1e-6
 
 
+def zone_demand(readings: DataFrame) -> DataFrame:
+    """Known demand per zone and hour: the last usable report."""
+    usable = F.abs("Demand_MW") < F.lit(float("inf"))  # false for NaN, which sorts above infinity
+    return (readings.where(usable).groupBy("area", "zone", "hour_at")
+            .agg(F.max_by("Demand_MW", F.struct("reported_at", "reading_id")).alias("Demand_MW")))
+
+
 def hourly_demand(readings: DataFrame) -> DataFrame:
     """Demand per area and hour: the last usable report of each zone, summed over the zones."""
-    usable = F.abs("Demand_MW") < F.lit(float("inf"))  # false for NaN, which sorts above infinity
-    latest = (readings.where(usable).groupBy("area", "zone", "hour_at")
-              .agg(F.max_by("Demand_MW", F.struct("reported_at", "reading_id")).alias("Demand_MW")))
-    return latest.groupBy("area", "hour_at").agg(F.sum("Demand_MW").alias("Demand_MW"))
+    return zone_demand(readings).groupBy("area", "hour_at").agg(F.sum("Demand_MW").alias("Demand_MW"))
 
 
 def _with_curve(demand: DataFrame, curve: DataFrame, how: str) -> DataFrame:

@@ -63,26 +63,26 @@ def search_terms_batch(records: DataFrame, terms: list[tuple[str, str | None]])
 
 # --- DuckDB statements, for tests --------------------------------------------
 
-def _match_sql(term: str, column: str | None) -> str:
+def match_sql(term: str, column: str | None) -> str:
     cols = [column] if column in SEARCHABLE else SEARCHABLE
     t = term.lower().replace("'", "''")
     return "(" + " OR ".join(f"coalesce(regexp_matches(lower({c}), '{t}'), false)" for c in cols) + ")"
 
 
 SEARCH_COLUMN_SQL = f"""SELECT DISTINCT record_id, Name, Output, Source, Operator FROM plant_records
-WHERE {_match_sql('hydro', 'Source')}"""
+WHERE {match_sql('hydro', 'Source')}"""
 
 SEARCH_ALL_COLUMNS_SQL = f"""SELECT DISTINCT record_id, Name, Output, Source, Operator FROM plant_records
-WHERE {_match_sql('nuclear', None)}"""
+WHERE {match_sql('nuclear', None)}"""
 
 SEARCH_MATCH_COUNT_SQL = f"""
 WITH r AS (SELECT DISTINCT * FROM plant_records)
-SELECT area, count(*) AS Total, count(*) FILTER (WHERE {_match_sql('hydro', None)}) AS Matches
+SELECT area, count(*) AS Total, count(*) FILTER (WHERE {match_sql('hydro', None)}) AS Matches
 FROM r GROUP BY area"""
 
 BATCH_TERMS = [("nuclear", None), ("hydro", "Source"), ("^gas", "Source"), ("1000", "Output"), ("kw", "Output")]
 
 SEARCH_TERMS_BATCH_SQL = "\nUNION ALL\n".join(
     f"""SELECT '{t}' AS term, {"'" + c + "'" if c else 'CAST(NULL AS VARCHAR)'} AS "column", area, count(*) AS Matches
-FROM (SELECT DISTINCT * FROM plant_records) WHERE {_match_sql(t, c)} GROUP BY area"""
+FROM (SELECT DISTINCT * FROM plant_records) WHERE {match_sql(t, c)} GROUP BY area"""
     for t, c in BATCH_TERMS)

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from voltframe.functions.text import thousands, title_words
+from voltframe.functions.text import strip_space_sql, thousands, title_words
 from voltframe.operators.records import CLEAN_RECORDS_CTE, LISTING
 
 BY = tuple(LISTING)
@@ -125,6 +125,20 @@ def operator_capacity(plants: DataFrame, by: Sequence[str] = ("area",)) -> DataF
     return per_op.withColumn("Rank", rank.cast("int"))
 
 
+
+def capacity_cube(plants: DataFrame) -> DataFrame:
+    """Total_MW and distinct Plants for every combination of area, Source and Operator, with all subtotals.
+
+    ``Grouped_By`` names the columns that a row is for, so a null value can be told from a subtotal. Rows of
+    one plant are summed first, and only these sums are repeated for the eight kinds of rows.
+    """
+    keys = ["area", "Source", "Operator"]
+    summed = plants.groupBy(*keys, "plant_url").agg(F.sum("Output_MW").alias("_mw"))
+    cube = summed.cube(*keys).agg(F.coalesce(F.sum("_mw"), F.lit(0.0)).alias("Total_MW"),
+                                  F.count_distinct("plant_url").alias("Plants"), *(F.grouping(k).alias(f"_{k}") for k in keys))
+    names = F.array_join(F.array_compact(F.array(*(F.when(F.col(f"_{k}") == 0, F.lit(k)) for k in keys))), ",")
+    return cube.select(names.alias("Grouped_By"), *keys, "Total_MW", "Plants")
+
 # --- DuckDB statements, for tests --------------------------------------------
 
 POWER_STACK_SQL = f"""
@@ -200,3 +214,12 @@ SELECT area, snapshot_at, Source,
          || ' (' || format('{{:,}}', CAST(round_even(round_even(Total_MW * 1e6, 0) / 1e6, 0) AS HUGEINT)) || ' MW)' AS Label,
        'Total: ' || format('{{:,}}', CAST(round_even(round_even(Listing_MW * 1e6, 0) / 1e6, 0) AS HUGEINT)) || ' MW' AS Total_Label
 FROM b"""
+
+CAPACITY_CUBE_SQL = f"""
+WITH {CLEAN_RECORDS_CTE},
+n AS (SELECT area, src AS Source, {strip_space_sql('Operator')} AS Operator, mw, plant_url FROM c
+      WHERE snapshot_at = (SELECT max(snapshot_at) FROM r WHERE r.area = c.area))
+SELECT concat_ws(',', CASE WHEN grouping(area) = 0 THEN 'area' END, CASE WHEN grouping(Source) = 0 THEN 'Source' END,
+                 CASE WHEN grouping(Operator) = 0 THEN 'Operator' END) AS Grouped_By,
+       area, Source, Operator, coalesce(sum(mw), 0.0) AS Total_MW, count(DISTINCT plant_url) AS Plants
+FROM n GROUP BY CUBE (area, Source, Operator)"""

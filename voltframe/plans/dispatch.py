@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltframe.operators import dispatch
+from voltframe.operators import demand, dispatch
 from voltframe.plans.merit import merit_order_by_area
 from voltframe.sources.tables import read_table
 
@@ -23,3 +23,8 @@ def clearing_prices(spark: SparkSession, root: str) -> DataFrame:
 def generation_mix(spark: SparkSession, root: str) -> DataFrame:
     """Energy each block of an area would generate over all reported hours."""
     return dispatch.generation_mix(_demand(spark, root), merit_order_by_area(spark, root))
+
+
+def demand_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Unusual and missing hours of every zone's demand."""
+    return demand.demand_outliers(dispatch.zone_demand(read_table(spark, root, "demand_readings", READING_COLUMNS)))

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltframe.operators import as_of
 from voltframe.operators import records as rec
 from voltframe.operators import stack
 from voltframe.session import run_folder
-from voltframe.sources.tables import RECORD_COLUMNS, distinct_records, records
+from voltframe.sources.tables import RECORD_COLUMNS, distinct_records, read_table, records
 
 PLANT_COLUMNS = ["record_id", "area", "snapshot_at", "Output", "Source"]
 
@@ -100,3 +101,13 @@ def source_counts(spark: SparkSession, root: str) -> DataFrame:
 def operator_capacity_latest(spark: SparkSession, root: str) -> DataFrame:
     return stack.operator_capacity(_latest_plants(spark, root, ["Operator"]), by=("area",)).select(
         "area", "Operator", "Plants", "Total_MW", "Rank")
+
+
+def capacity_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Current capacity and plants by area, fuel and operator, with all subtotals."""
+    return stack.capacity_cube(_latest_plants(spark, root, ["Operator", "plant_url"]))
+
+
+def listing_at_fetch(spark: SparkSession, root: str) -> DataFrame:
+    """The listing of its area in force when each stored page was fetched."""
+    return as_of.listing_at_fetch(read_table(spark, root, "stat_pages", ["page_id", "area", "fetched_at"]), _plants(spark, root))
