@@ -1,15 +1,20 @@
 """Streams restarted part-way give the batch result."""
 
+from collections import defaultdict
 import os
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+import pytest
 
+from oracle import assert_same
 from voltframe.operators import quality, stack
+from voltframe.operators.detection import clean_plants
 from voltframe.plans.pages import latest_fetch
 from voltframe.plans.records import _plants
 from voltframe.sources import html_tables
 from voltframe.sources.tables import read_table
+from voltframe.streaming import demand as demand_stream
 from voltframe.streaming import pages as page_stream
 from voltframe.streaming import records as record_stream
 
@@ -47,15 +52,43 @@ def test_record_streams_resume(spark, data_dir, scratch):
     assert _same(counts, quality.parse_quality(_plants(spark, root)))
 
 
-def test_page_stream_keeps_newest_fetch(spark, data_dir, scratch):
-    root = f"{data_dir}/sf0.001"
+def test_page_streams_keep_the_newest_fetch(spark, data_dir, scratch):
+    root = f"{data_dir}/sf0.01"
     pages = read_table(spark, root, "stat_pages")
     # newest fetches first, so older fetches of re-fetched urls arrive late
     _split_source(spark, pages, f"{scratch}/parts", [F.desc("fetched_at")])
     for source in (f"{scratch}/parts/a/*.parquet", f"{scratch}/parts/*/*.parquet"):
-        log = page_stream.log_fetches(spark, source, pages.schema, f"{scratch}/log", f"{scratch}/ck")
-    current = page_stream.current_rows(log)
-    chosen = latest_fetch(pages).select("url", "page_id", "fetched_at")
-    rows = html_tables.table_rows(html_tables.parse_pages(pages)).select("page_id", "row_idx", "cells")
-    want = chosen.join(rows, "page_id").select("url", "row_idx", "page_id", "fetched_at", "cells")
-    assert _same(current, want)
+        fetches = page_stream.newest_fetches(spark, source, pages.schema, f"{scratch}/ck")
+    chosen = latest_fetch(pages).select("url", "page_id", "area", "fetched_at")
+    assert fetches.count() == chosen.count() < pages.count()
+    parsed = html_tables.table_rows(html_tables.parse_pages(pages.join(chosen, "page_id", "left_semi")))
+    want = chosen.join(parsed, "page_id").select("url", "row_idx", "page_id", "fetched_at", "cells")
+    assert _same(page_stream.current_rows(fetches), want)
+
+    plants = clean_plants(parsed).join(chosen, "page_id").where("Output_MW is not null and Source is not null").collect()
+    totals = defaultdict(lambda: [0.0, 0, set()])
+    for p in plants:
+        total = totals[p.area, p.Source]
+        total[0] += p.Output_MW
+        total[1] += 1
+        total[2].add(p.url)
+    got = {(r.area, r.Source): [r.Total_MW, r.Plants, r.Pages] for r in page_stream.current_capacity(fetches).collect()}
+    assert got == {k: [pytest.approx(mw), n, len(urls)] for k, (mw, n, urls) in totals.items()}
+
+
+def test_demand_stream_sets_late_readings_aside(spark, data_dir, scratch):
+    root = f"{data_dir}/odd"
+    readings = read_table(spark, root, "demand_readings")
+    _split_source(spark, readings, f"{scratch}/parts", [F.desc("reported_at"), "reading_id"])
+    for source in (f"{scratch}/parts/b/*.parquet", f"{scratch}/parts/*/*.parquet", f"{scratch}/parts/*/*.parquet"):
+        hours = demand_stream.hourly_demand(spark, source, readings.schema, f"{scratch}/corrections", f"{scratch}/ck")
+    assert_same(hours, root, demand_stream.STREAM_HOURLY_DEMAND_SQL)
+    late = "reported_at >= hour_at + interval 6 hours and not isnan(Demand_MW) and abs(Demand_MW) < double('infinity')"
+    assert _same(spark.read.parquet(f"{scratch}/corrections"), readings.where(late))
+
+
+def test_streams_without_files(spark, data_dir, scratch):
+    pages = read_table(spark, f"{data_dir}/odd", "stat_pages")
+    os.makedirs(f"{scratch}/none")
+    fetches = page_stream.newest_fetches(spark, f"{scratch}/none", pages.schema, f"{scratch}/ck")
+    assert page_stream.current_rows(fetches).count() == page_stream.current_capacity(fetches).count() == 0

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from voltframe.session import run_folder, table_path
+from voltframe.streaming import demand as demand_stream
 from voltframe.streaming import pages as page_stream
 from voltframe.streaming import records as record_stream
 
@@ -39,8 +40,22 @@ def stream_parse_quality(spark: SparkSession, root: str, target: str | None = No
     return record_stream.parse_quality_stream(spark, source, schema, f"{base}/store", f"{base}/checkpoint")
 
 
-def stream_page_ingest(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+def _newest_fetches(spark: SparkSession, root: str, base: str) -> DataFrame:
     source, schema = _source(spark, root, "stat_pages")
-    base = target or run_folder(spark, "stream_page_ingest")
-    log = page_stream.log_fetches(spark, source, schema, f"{base}/fetches", f"{base}/checkpoint")
-    return page_stream.current_rows(log)
+    return page_stream.newest_fetches(spark, source, schema, f"{base}/checkpoint")
+
+
+def stream_page_ingest(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    return page_stream.current_rows(_newest_fetches(spark, root, target or run_folder(spark, "stream_page_ingest")))
+
+
+def stream_current_capacity(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Installed capacity per area and fuel, from the newest fetch of every page address."""
+    return page_stream.current_capacity(_newest_fetches(spark, root, target or run_folder(spark, "stream_current_capacity")))
+
+
+def stream_hourly_demand(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Hourly demand as known six hours after the hour began; later reports go to the table ``corrections``."""
+    source, schema = _source(spark, root, "demand_readings")
+    base = target or run_folder(spark, "stream_hourly_demand")
+    return demand_stream.hourly_demand(spark, source, schema, f"{base}/corrections", f"{base}/checkpoint")
