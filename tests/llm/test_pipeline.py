@@ -21,6 +21,17 @@ def test_stages_decide_and_pack(spark, scratch):
     assert {r.doc_id for r in packed.collect()} == {i for i in range(300) if i % 5}
 
 
+def test_rows_are_judged_by_their_own_text(spark, scratch):
+    # Invented prose; ids are null or repeated, and a column has the name of a figure that a stage adds.
+    rng = random.Random(9)
+    good = [" ".join(rng.choices([f"word{i}" for i in range(300)], k=60)) for _ in range(3)]
+    rows = [(1, good[0], "en", "s", 7), (1, "too short", "en", "s", 7), (None, good[1], "en", "s", 7), (None, "short too", "en", "s", 7), (2, good[2], None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, removed_lines int")
+    kept = corpus_pipeline.clean_lines(spark, corpus_pipeline.drop_low_quality(spark, docs, scratch), scratch)
+    assert kept.columns == docs.columns
+    assert sorted((r.text, r.removed_lines) for r in kept.collect()) == sorted(zip(good, [7, 7, None]))
+
+
 def test_stages_keep_the_columns_of_an_empty_table(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     docs = spark.read.parquet(f"{root}/documents.parquet").limit(0)

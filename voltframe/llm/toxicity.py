@@ -168,10 +168,11 @@ def _learned(rows: DataFrame) -> tuple[np.ndarray, float]:
     return fit(*flat, count, found["toxic"].to_numpy().astype(float))
 
 
-def toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic") -> DataFrame:
+def toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic",
+             row_column: str | None = None) -> DataFrame:
     """Score every document; learn from those that ``labels`` marks with 0 or 1.
 
-    Returns id and ``score`` for each row of ``docs``. The whole texts of at most MAX_TOXIC and
+    Returns id and ``score`` for each row of ``docs``, or ``row_column`` in place of the id. The whole texts of at most MAX_TOXIC and
     MAX_OTHER labelled documents, chosen by a hash of their id, are learned from; null labels are
     skipped. Without labels every score is alike. Null texts count as empty.
     """
@@ -180,13 +181,14 @@ def toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text
     order = F.xxhash64("id")
     sample = (chosen.where("toxic = 1").orderBy(order).limit(MAX_TOXIC)
               .unionByName(chosen.where("toxic = 0").orderBy(order).limit(MAX_OTHER)))
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    texts = docs.select(F.col(row_column or id_column).alias("row"), F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     labelled = work.keep("labelled", texts.join(F.broadcast(sample), "id").select("text", "toxic").mapInArrow(_labelled, "toxic int, buckets array<int>"))
     weights, bias = _learned(labelled)
     model = docs.sparkSession.sparkContext.broadcast((weights.astype(np.float32), bias))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batches, "text"):
-            yield pa.RecordBatch.from_arrays([part["id"], pa.array(scores(*model.value, *word_buckets(part["text"])))], ["id", "score"])
+            yield pa.RecordBatch.from_arrays([part["row"], pa.array(scores(*model.value, *word_buckets(part["text"])))], ["row", "score"])
 
-    return texts.mapInArrow(score, f"id {texts.schema['id'].dataType.simpleString()}, score double").withColumnRenamed("id", id_column)
+    return (texts.select("row", "text").mapInArrow(score, f"row {texts.schema['row'].dataType.simpleString()}, score double")
+            .withColumnRenamed("row", row_column or id_column))
