@@ -1,12 +1,14 @@
 """Turns raw documents into packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before kept, and the folder of the
-stored tables. All but the last return the columns of ``documents``. Rows without an id can't be
-told apart and are never dropped by a decision on another row.
+stored tables. All but the last return the columns of ``documents``. Quality and toxicity judge every row by
+its own text, whatever its id. Equal rows are judged alike and both kept; rows without an id are no duplicates of others.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from voltframe.llm.boilerplate_lines import boilerplate_lines
@@ -25,15 +27,23 @@ def _without(docs: DataFrame, rejected: DataFrame, name: str) -> DataFrame:
     return docs.join(ids, "doc_id", "left_anti").select(docs.columns)
 
 
+def _judged(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], name: str) -> DataFrame:
+    """``docs`` but for the rows that ``judge`` returns; it gets them with a column ``_row``, which tells different rows apart."""
+    digest = F.xxhash64("text", *(c for c in ("lang",) if c in docs.columns))
+    rows = docs.withColumn("_row", F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("")), digest))
+    rejected = Workspace(docs.sparkSession, "pipeline").keep(name, judge(rows).select("_row").distinct())
+    return rows.join(rejected, "_row", "left_anti").select(docs.columns)
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
-    return _without(docs, quality_rules(docs).where("NOT kept"), "low-quality")
+    return _judged(docs, lambda rows: quality_rules(rows, "_row").where("NOT kept"), "low-quality")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that the toxicity model rejects."""
     labels = read_table(spark, root, "labels", ["doc_id", "toxic"]).where(fold(3) != 1)
-    return _without(docs, toxicity(docs, labels).where(F.col("score") >= TOXIC_FROM), "toxic")
+    return _judged(docs, lambda rows: toxicity(rows, labels, row_column="_row").where(F.col("score") >= TOXIC_FROM), "toxic")
 
 
 def clean_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -41,7 +51,7 @@ def clean_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
     Documents made up mostly of such lines stay whole, so that the next stage can tell copies.
     """
-    cleaned = boilerplate_lines(docs, keep_copies=True).drop("removed_lines")
+    cleaned = boilerplate_lines(docs, keep_copies=True, count_column="_removed")
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return cleaned.select(docs.columns)
