@@ -29,7 +29,7 @@ END_TOKEN = 1
 #: Lengths that are tried as third and fourth document of a pattern.
 COMPANIONS = 24
 FIT_STEPS = 60
-CACHED_WORDS = 800_000
+CACHED_WORDS = 250_000
 
 
 class Plan(NamedTuple):

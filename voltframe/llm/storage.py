@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voltframe.session import run_folder
 
-BATCH_BYTES = 32 << 20
+BATCH_BYTES = 8 << 20
 
 
 class Workspace:
