@@ -22,9 +22,9 @@ from voltframe.sources.tables import read_table
 
 
 def _without(docs: DataFrame, rejected: DataFrame, name: str) -> DataFrame:
-    """``docs`` but for those with a rejected id; the ids are stored first, so that their true size plans the join."""
+    """``docs`` but for those with a rejected id; these grow with the documents, so both sides are shuffled at every size."""
     ids = Workspace(docs.sparkSession, "pipeline").keep(name, rejected.select("doc_id").distinct())
-    return docs.join(ids, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(ids.hint("merge"), "doc_id", "left_anti").select(docs.columns)
 
 
 def _judged(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], name: str) -> DataFrame:
@@ -32,7 +32,7 @@ def _judged(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], name: str)
     digest = F.xxhash64("text", *(c for c in ("lang",) if c in docs.columns))
     rows = docs.withColumn("_row", F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("")), digest))
     rejected = Workspace(docs.sparkSession, "pipeline").keep(name, judge(rows).select("_row").distinct())
-    return rows.join(rejected, "_row", "left_anti").select(docs.columns)
+    return rows.join(rejected.hint("merge"), "_row", "left_anti").select(docs.columns)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
