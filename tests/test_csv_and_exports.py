@@ -116,13 +116,18 @@ def test_quarantined_files_are_skipped(spark, export_root, scratch):
     assert {r.area for r in latest.collect()} == {"QAA-1"}
 
 
-def test_reports_of_latest_exports(spark, export_root):
+def test_reports_of_latest_exports(spark, export_root, scratch):
     listed = [(r.area, r.path[-19:-4], r.Rank) for r in snapshots.list_snapshots(spark, export_root, n=1).orderBy("area").collect()]
     assert listed == [("QAA-1", "20250101_000000", 1), ("QAA-2", "20250101_000000", 1)]
-    summary = {r.area: r for r in snapshots.summarize_latest_snapshot(spark, export_root).collect()}
+    summary = {r.area: r for r in snapshots.summarize_latest_snapshot(spark, export_root, scratch).collect()}
     assert (summary["QAA-1"].Rows, summary["QAA-1"].Valid, summary["QAA-1"].Min_MW, summary["QAA-1"].Max_MW) == (3, 2, 0.001, 5.0)
     assert (summary["QAA-2"].Rows, summary["QAA-2"].Valid, summary["QAA-2"].Total_MW) == (2, 1, 7.5)
-    chart = snapshots.stack_chart_from_latest(spark, export_root).orderBy("Rank").collect()
+    first = spark.read.parquet(f"{scratch}/first_records").collect()
+    assert len(first) == 5 and {(r.area, r.Name) for r in first if r.line_no == 1} == {("QAA-1", "Dam, upper"), ("QAA-2", "Reordered")}
+    counts = {(r.area, r.Source) for r in spark.read.parquet(f"{scratch}/source_counts").collect()}
+    assert {("QAA-1", "hydro"), ("QAA-1", "solar")} <= counts
+    chart = snapshots.stack_chart_from_latest(spark, export_root, f"{scratch}/rejected").orderBy("Rank").collect()
+    assert [(r.area, r.Missing) for r in spark.read.parquet(f"{scratch}/rejected").collect()] == [("QAA-2", ["Source"])]
     assert [(r.area, r.Source, r.Rank) for r in chart] == [("QAA-1", "hydro", 1), ("QAA-1", "solar", 2)]
     found = snapshots.search_latest_snapshot(spark, export_root, "HYDRO").collect()
     assert [(r.export_id, r.line_no, r.Name) for r in found] == [(1, 1, "Dam, upper")]

@@ -7,6 +7,7 @@ import re
 import pytest
 
 from voltframe.operators import detection
+from voltframe.plans import pages as page_jobs
 from voltframe.sources.tables import read_table
 from test_capacity import plain_reading
 
@@ -44,8 +45,8 @@ def _first_values(recs, name, k):
     return [rec[name][1] for rec in recs if name in rec and rec[name][1] is not None][:k]
 
 
-def brute_clean(rows):
-    out = {}
+def brute_pages(rows):
+    """Each page's rows, its records as bound and as renamed, and the columns found before and after renaming."""
     pages = {}
     for r in rows:
         pages.setdefault(r["page_id"], []).append(r)
@@ -91,6 +92,12 @@ def brute_clean(rows):
                     break
             if cap is None and any("Output" in m for m in mapped):
                 cap = "Output"
+        yield page_id, prs, bound, detected, mapped, cap
+
+
+def brute_clean(rows):
+    out = {}
+    for page_id, prs, _, _, mapped, cap in brute_pages(rows):
         for r, m in zip(prs, mapped):
             def get(k):
                 return m[k][1] if k in m and k != cap else None
@@ -121,6 +128,23 @@ def test_clean_plants_matches_plain_rules(spark, data_dir, scale):
         assert (g["Output_MW"] is None and w["Output_MW"] is None) or math.isclose(g["Output_MW"], w["Output_MW"])
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_every_detection_step_matches_plain_rules(spark, data_dir, scale):
+    root = f"{data_dir}/{scale}"
+    bound, unit_like, detected, renamed, resolved = set(), set(), {}, set(), {}
+    for page, rows, records, found, mapped, capacity in brute_pages([r.asDict() for r in read_table(spark, root, "table_rows").collect()]):
+        bound |= {(page, row["row_idx"], name, *cell) for row, record in zip(rows, records) for name, cell in record.items()}
+        names = {name for record in records for name in record}
+        unit_like |= {(page, n, any(n in x and x[n][1] is not None and _loose(x[n][1]) for x in records[:5])) for n in names}
+        detected[page], resolved[page] = found, capacity
+        renamed |= {(page, row["row_idx"], name, value) for row, record in zip(rows, mapped) for name, (_, value) in record.items()}
+    assert {tuple(r) for r in page_jobs.bind_records(spark, root).collect()} == bound
+    assert {tuple(r) for r in page_jobs.profile_unit_columns(spark, root).collect()} == unit_like
+    assert {r.page_id: r.Detected for r in page_jobs.detect_capacity_column(spark, root).collect()} == detected
+    assert {tuple(r) for r in page_jobs.map_positional_columns(spark, root).collect()} == renamed
+    assert {r[0]: r[1] for r in page_jobs.resolve_capacity_column(spark, root).collect()} == resolved
+
+
 def _rows(spark, pages):
     data = []
     for page_id, (headers, rows) in pages.items():

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from voltframe.functions.capacity import low_megawatts, low_megawatts_sql, megawatts, megawatts_sql, unit_class
 from voltframe.functions.text import strip_space, strip_space_sql
 from voltframe.operators.records import CLEAN_RECORDS_CTE, LISTING
+from voltframe.sources.store import stored
 
 
 def parse_quality(plants: DataFrame, by: Sequence[str] = tuple(LISTING)) -> DataFrame:
@@ -111,6 +112,23 @@ def capacity_reading_range(plants: DataFrame, by: Sequence[str] = ("area",)) ->
                  F.sum("Output_MW").alias("Total_MW"), F.sum(F.coalesce(low, "Output_MW")).alias("Low_MW")))
 
 
+def capacity_misreadings(plants: DataFrame) -> DataFrame:
+    """Records whose capacity is ten times a plant's usual one or more, or a tenth of it or less.
+
+    ``plants`` are distinct records with Output_MW. The usual capacity is the median over all listings of the plant, if it
+    has at least three; a plant has one row a listing, so no group is large.
+    """
+    known = plants.where("plant_url is not null and Output_MW is not null")
+    usual = known.groupBy("plant_url").agg(F.median("Output_MW").alias("Usual_MW"), F.count(F.lit(1)).alias("_rows"),
+                                           F.min("Output_MW").alias("_low"), F.max("Output_MW").alias("_high"))
+    # Most plants never change by so much; only those that do are joined.
+    over, under = (lambda mw: mw >= 10 * F.col("Usual_MW") * (1 - 1e-9)), (lambda mw: mw <= F.col("Usual_MW") / 10 * (1 + 1e-9))
+    suspect = usual.where((F.col("_rows") >= 3) & (F.col("Usual_MW") > 0) & (over(F.col("_high")) | under(F.col("_low"))))
+    return (known.join(stored(suspect.select("plant_url", "Usual_MW"), "suspect-plants"), "plant_url")
+            .where(over(F.col("Output_MW")) | under(F.col("Output_MW")))
+            .select("record_id", "plant_url", "area", "snapshot_at", "Output", "Output_MW", "Usual_MW"))
+
+
 # --- DuckDB statements, for tests --------------------------------------------
 
 PARSE_QUALITY_SQL = f"""
@@ -180,3 +198,9 @@ SELECT area, src AS Source, count(*) AS Plants, count({low_megawatts_sql('Output
        sum(coalesce({low_megawatts_sql('Output')}, mw)) AS Low_MW
 FROM c WHERE mw IS NOT NULL AND src IS NOT NULL AND snapshot_at = (SELECT max(snapshot_at) FROM r WHERE r.area = c.area)
 GROUP BY ALL"""
+
+CAPACITY_MISREADINGS_SQL = f"""
+WITH {CLEAN_RECORDS_CTE},
+u AS (SELECT plant_url, median(mw) AS usual FROM c WHERE mw IS NOT NULL AND plant_url IS NOT NULL GROUP BY ALL HAVING count(*) >= 3)
+SELECT record_id, plant_url, area, snapshot_at, Output, mw AS Output_MW, usual AS Usual_MW FROM c JOIN u USING (plant_url)
+WHERE usual > 0 AND (mw >= 10 * usual * (1 - 1e-9) OR mw <= usual / 10 * (1 + 1e-9))"""

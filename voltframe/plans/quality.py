@@ -10,7 +10,7 @@ from voltframe.functions.capacity import megawatts
 from voltframe.operators import quality
 from voltframe.operators import records as rec
 from voltframe.plans.records import _latest_plants, _plants
-from voltframe.sources.tables import records
+from voltframe.sources.tables import distinct_records, records
 
 
 def parse_quality(spark: SparkSession, root: str) -> DataFrame:
@@ -61,3 +61,9 @@ def rejected_plants(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
 def capacity_reading_range(spark: SparkSession, root: str) -> DataFrame:
     """How far each fuel's current capacity could be overstated by decimal separators read as thousands separators."""
     return quality.capacity_reading_range(_latest_plants(spark, root))
+
+
+def capacity_misreadings(spark: SparkSession, root: str) -> DataFrame:
+    """Records whose capacity contradicts the plant's other listings."""
+    plants = distinct_records(spark, root, ["area", "snapshot_at", "Output", "plant_url"]).transform(rec.with_capacity)
+    return quality.capacity_misreadings(plants)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from voltframe.functions.capacity import plain_number
 from voltframe.functions.matching import matches_term
 from voltframe.operators import merit, stack
+from voltframe.operators.search import key_columns
 from voltframe.session import run_folder
 from voltframe.sources import csv_files as cf
 from voltframe.sources.store import stored
@@ -135,11 +136,10 @@ def merit_order_from_latest_export(spark: SparkSession, root: str, quarantine_pa
 
 def stack_chart_from_latest(spark: SparkSession, root: str, report_path: str | None = None,
                             quarantine_path: str | None = None) -> DataFrame:
-    """Segments and labels of each area's latest full export; files lacking a
-    required column give no rows and are written to ``report_path`` when given.
-    With a quarantine, an area's latest file outside it is charted."""
-    if report_path:
-        latest_rejections(spark, root).write.parquet(report_path)
+    """Segments and labels of each area's latest full export. Files lacking a
+    required column give no rows and are written, with the missing columns, to the table ``report_path``
+    (by default ``rejected`` in a new run folder). With a quarantine, an area's latest file outside it is charted."""
+    latest_rejections(spark, root).write.parquet(report_path or f"{run_folder(spark, 'stack_chart_from_latest')}/rejected")
     recs = _accepted_latest(spark, root, quarantine_path).select(
         "area", cf.field("Source").alias("Source"), plain_number(cf.field("Output_MW")).alias("Output_MW"))
     by_source = stack.capacity_by_source(recs, by=("area",))
@@ -147,11 +147,23 @@ def stack_chart_from_latest(spark: SparkSession, root: str, report_path: str | N
     return stack.stack_labels(seg).select("area", "Source", "Total_MW", "Rank", "Bottom_MW", "Top_MW", "Label")
 
 
-def summarize_latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
+def summarize_latest_snapshot(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Rows and capacity figures of each area's latest full export.
+
+    The same run writes the plants per fuel, most first, and the first ten records, as the tables
+    ``source_counts`` and ``first_records`` in the folder ``target`` (by default a new run folder).
+    """
+    folder = target or run_folder(spark, "summarize_latest_snapshot")
     latest, parsed = _latest_parsed(spark, root)
-    recs = (parsed.where(F.col("line_no") > 0)
-            .select("export_id", plain_number(cf.field("Output_MW")).alias("Output_MW")))
-    summary = stack.capacity_summary(recs, by=("export_id",)).withColumnRenamed("Valid", "Valid")
+    latest = stored(latest, "latest-exports")
+    recs = stored(parsed.where(F.col("line_no") > 0).select(
+        "export_id", "line_no", *(cf.field(c).alias(c) for c in ("Name", "Output_MW", "Source"))), "latest-records")
+    areas = latest.select("export_id", "area")
+    stack.source_counts(recs.join(areas, "export_id"), by=("area",)).write.parquet(f"{folder}/source_counts")
+    first = key_columns(recs.where(F.col("line_no") <= 10).join(areas, "export_id"), ["area", "line_no", "Name", "Output_MW", "Source"])
+    first.write.parquet(f"{folder}/first_records")
+    recs = recs.select("export_id", plain_number("Output_MW").alias("Output_MW"))
+    summary = stack.capacity_summary(recs, by=("export_id",))
     counts = recs.groupBy("export_id").agg(F.count(F.lit(1)).alias("Rows"))
     return (latest.join(counts, "export_id", "left").join(summary, "export_id", "left")
             .select("area", "path", F.coalesce("Rows", F.lit(0)).alias("Rows"),
