@@ -73,9 +73,9 @@ def features(text: Tokens) -> np.ndarray:
 
 
 def _logits(weights: np.ndarray, bias: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    logit = weights[rows[0]]
-    logit += weights[rows[1]]
-    logit += weights[rows[2]]
+    logit = weights.take(rows[0], axis=0)
+    logit += weights.take(rows[1], axis=0)
+    logit += weights.take(rows[2], axis=0)
     logit += bias
     logit -= logit.max(axis=1, keepdims=True)
     return logit
@@ -100,7 +100,7 @@ def improve(weights: np.ndarray, squares: np.ndarray, bias: np.ndarray, rows: np
             order = np.argsort(feature, kind="stable")
             ordered = feature[order]
             start = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
-            change = np.add.reduceat(error[order], start, axis=0)
+            change = np.add.reduceat(error.take(order, axis=0), start, axis=0)
             touched = ordered[start]
             squares[touched] += (change ** 2).mean(axis=1)
             weights[touched] -= RATE * change / np.sqrt(squares[touched])[:, None]
