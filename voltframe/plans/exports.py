@@ -34,7 +34,7 @@ PARTS = ["export_area", "export_snapshot"]
 STACK_COLUMNS = ["Source", "Total_MW", "Plant_Count", "Avg_MW"]
 
 
-def _keyed(df: DataFrame) -> DataFrame:
+def keyed(df: DataFrame) -> DataFrame:
     return df.withColumns({"export_area": F.col("area"),
                            "export_snapshot": F.date_format("snapshot_at", "yyyyMMdd_HHmmss")})
 
@@ -46,14 +46,14 @@ def export_path(root: str, kind: str) -> F.Column:
 
 def write_listing_csv(df: DataFrame, root: str, kind: str) -> None:
     """Write one CSV export per listing into ``<root>/<kind>``."""
-    (_keyed(df).hint("rebalance", *PARTS).write.mode("append").options(**CSV_OPTIONS)
+    (keyed(df).hint("rebalance", *PARTS).write.mode("append").options(**CSV_OPTIONS)
      .partitionBy(*PARTS).csv(f"{root.rstrip('/')}/{kind}"))
 
 
 def write_header_only(listings: DataFrame, columns: list[str], root: str, kind: str) -> None:
     """Header-only exports for listings that have no rows of this kind."""
     header = ",".join(columns)
-    (_keyed(listings).select(*PARTS, F.lit(header).alias("value")).write.mode("append")
+    (keyed(listings).select(*PARTS, F.lit(header).alias("value")).write.mode("append")
      .partitionBy(*PARTS).text(f"{root.rstrip('/')}/{kind}"))
 
 
@@ -61,7 +61,7 @@ def _counts(df: DataFrame, root: str, kind: str, with_empty: DataFrame | None =
     counts = df.groupBy("area", "snapshot_at").agg(F.count(F.lit(1)).alias("Rows"))
     if with_empty is not None:
         counts = with_empty.join(counts, ["area", "snapshot_at"], "left").fillna(0, ["Rows"])
-    return _keyed(counts).select("area", "snapshot_at", export_path(root, kind).alias("path"), "Rows")
+    return keyed(counts).select("area", "snapshot_at", export_path(root, kind).alias("path"), "Rows")
 
 
 def cleaned_listing_rows(records: DataFrame) -> DataFrame:
@@ -92,7 +92,7 @@ def export_all(spark: SparkSession, plants: DataFrame, root: str, kinds=("full",
         out.append(_counts(valid, root, "valid", listings).withColumn("Kind", F.lit("valid")))
     if "stack" in kinds:
         st = stack_rows(plants)
-        (_keyed(st).repartition(*PARTS).sortWithinPartitions(*PARTS, "Rank")
+        (keyed(st).repartition(*PARTS).sortWithinPartitions(*PARTS, "Rank")
          .select(*STACK_COLUMNS, *PARTS).write.mode("append").options(**CSV_OPTIONS)
          .partitionBy(*PARTS).csv(f"{root.rstrip('/')}/stack"))
         out.append(_counts(st, root, "stack").withColumn("Kind", F.lit("stack")))
