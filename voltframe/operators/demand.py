@@ -1,4 +1,4 @@
-"""Unusual and missing hours of demand, judged by the same hour of the days before."""
+"""Unusual, missing and coming hours of demand, judged by the same hour of the days before."""
 
 from __future__ import annotations
 
@@ -9,6 +9,9 @@ DAYS_BEFORE = 28
 LEAST_DAYS = 7
 SPREADS = 5
 TOLERANCE = 1e-6
+#: Hours of a forecast, and the least days of history for which an earlier forecast is made as a test.
+FORECAST_HOURS = 168
+TEST_DAYS = 14
 
 
 def _median(values: Column) -> Column:
@@ -47,6 +50,32 @@ def demand_outliers(demand: DataFrame) -> DataFrame:
                            F.when(F.size("_before") >= LEAST_DAYS, unusual).alias("Unusual"))
 
 
+def demand_forecast(demand: DataFrame) -> DataFrame:
+    """Demand of each area in the week after its last known hour.
+
+    The forecast is the median of the hour of day, shifted by the weekday's median distance from it, over the last 28
+    days; a single odd day moves neither. Areas with two weeks of history also get the forecast that was possible a week earlier
+    (Test is true), to compare with what came. ``demand`` has one row per area and hour_at and is read several times.
+    """
+    hours, last = F.make_dt_interval(hours=F.lit(FORECAST_HOURS)), F.max("hour_at")
+    tested = F.min("hour_at") <= last - F.make_dt_interval(days=F.lit(TEST_DAYS))
+    now = F.struct(F.lit(False).alias("Test"), last.alias("_from"))
+    earlier = F.struct(F.lit(True).alias("Test"), (last - hours).alias("_from"))
+    forecasts = demand.groupBy("area").agg(F.when(tested, F.array(now, earlier)).otherwise(F.array(now)).alias("f")).select("area", F.inline("f"))
+    key = ["area", "Test"]
+    past = demand.join(forecasts, "area").where(F.col("hour_at") <= F.col("_from")).withColumns({"_hour": F.hour("hour_at"), "_weekday": F.weekday("hour_at")})
+    ends = past.groupBy(*key).agg(F.max("hour_at").alias("_end"))
+    recent = past.join(ends, key).where(F.col("hour_at") > F.col("_end") - F.make_dt_interval(days=F.lit(DAYS_BEFORE)))
+    usual = recent.groupBy(*key, "_hour").agg(F.median("Demand_MW").alias("_usual"))
+    shift = recent.join(usual, [*key, "_hour"]).groupBy(*key, "_weekday").agg(F.median(F.col("Demand_MW") - F.col("_usual")).alias("_shift"))
+    level = recent.groupBy(*key).agg(F.median("Demand_MW").alias("_level"))
+    coming = (forecasts.withColumn("_ahead", F.explode(F.sequence(F.lit(1), F.lit(FORECAST_HOURS))))
+              .withColumn("hour_at", F.col("_from") + F.make_dt_interval(hours=F.col("_ahead")))
+              .withColumns({"_hour": F.hour("hour_at"), "_weekday": F.weekday("hour_at")}))
+    return (coming.join(level, key).join(usual, [*key, "_hour"], "left").join(shift, [*key, "_weekday"], "left")
+            .select("area", "hour_at", "Test", (F.coalesce("_usual", "_level") + F.coalesce("_shift", F.lit(0.0))).alias("Forecast_MW")))
+
+
 # --- DuckDB statement, for tests ---------------------------------------------
 
 DEMAND_OUTLIERS_SQL = f"""

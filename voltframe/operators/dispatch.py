@@ -6,6 +6,8 @@ are joined to it once and looked up row by row.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,23 +30,23 @@ def hourly_demand(readings: DataFrame) -> DataFrame:
     return zone_demand(readings).groupBy("area", "hour_at").agg(F.sum("Demand_MW").alias("Demand_MW"))
 
 
-def _with_curve(demand: DataFrame, curve: DataFrame, how: str) -> DataFrame:
-    """Demand with its area's ``blocks`` in order of Rank, and the place (from 1) of the block that sets
-    the price, null if none does."""
-    below = F.lag("CumCapacity", 1, 0.0).over(Window.partitionBy("area").orderBy("Rank"))
-    blocks = (curve.withColumn("Below", below).groupBy("area")
+def _with_curve(demand: DataFrame, curve: DataFrame, how: str, by: Sequence[str] = ("area",)) -> DataFrame:
+    """Demand with the ``blocks`` of its curve in order of Rank, and the place (from 1) of the block that sets
+    the price, null if none does. There is one curve for each value of ``by``."""
+    below = F.lag("CumCapacity", 1, 0.0).over(Window.partitionBy(*by).orderBy("Rank"))
+    blocks = (curve.withColumn("Below", below).groupBy(*by)
               .agg(F.array_sort(F.collect_list(F.struct("Rank", "Source", "MarginalCost", "CumCapacity", "Below"))).alias("blocks")))
     reached = F.transform("blocks", lambda b: b["CumCapacity"] - F.col("Demand_MW") > -TOLERANCE)
     place = F.array_position(reached, F.lit(True))
-    return demand.join(stored(blocks, "area-curves"), "area", how).withColumn("place", F.when(place > 0, place.cast("int")))
+    return demand.join(stored(blocks, "area-curves"), list(by), how).withColumn("place", F.when(place > 0, place.cast("int")))
 
 
-def clearing_prices(demand: DataFrame, curve: DataFrame) -> DataFrame:
-    """Cost of the block that meets each hour's demand, or the demand that no block meets."""
+def clearing_prices(demand: DataFrame, curve: DataFrame, by: Sequence[str] = ("area",), keep: Sequence[str] = ()) -> DataFrame:
+    """Cost of the block that meets each hour's demand, or the demand that no block meets; ``keep`` are further columns of ``demand``."""
     block = F.get("blocks", F.col("place") - 1)
     short = F.col("Demand_MW") - F.coalesce(F.element_at("blocks", -1)["CumCapacity"], F.lit(0.0))
-    return _with_curve(demand, curve, "left").select(
-        "area", "hour_at", "Demand_MW", block["Source"].alias("Source"), block["MarginalCost"].alias("Price"),
+    return _with_curve(demand, curve, "left", by).select(
+        *by, *keep, "hour_at", "Demand_MW", block["Source"].alias("Source"), block["MarginalCost"].alias("Price"),
         F.when(F.col("place").isNotNull() | (short < TOLERANCE), 0.0).otherwise(short).alias("Shortfall_MW"))
 
 
@@ -59,6 +61,24 @@ def generation_mix(demand: DataFrame, curve: DataFrame) -> DataFrame:
     return mix.select("area", "Source", "Energy_MWh", F.when(total != 0, F.col("Energy_MWh") / total).alias("Share"), "Hours_Priced")
 
 
+def fuel_exit_prices(demand: DataFrame, curve: DataFrame) -> DataFrame:
+    """Prices and shortfall of each area if all plants of one block were shut down, for every block of its curve.
+
+    Hours are counted once per block of their area, and summed up before any shuffle.
+    """
+    curve = stored(curve, "full-curves")
+    exits = curve.select("area", F.col("Source").alias("Removed"))
+    order = Window.partitionBy("area", "Removed").orderBy("Rank").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    remaining = (exits.join(curve, "area").where(F.col("Source") != F.col("Removed"))
+                 .withColumn("CumCapacity", F.sum("Output_MW").over(order)))
+    hours = clearing_prices(demand, curve).select("area", "hour_at", "Demand_MW", F.col("Price").alias("Old_Price")).join(exits, "area")
+    after = clearing_prices(hours, remaining, by=("area", "Removed"), keep=("Old_Price",))
+    dearer = F.col("Old_Price").isNotNull() & (F.col("Price").isNull() | (F.col("Price") > F.col("Old_Price")))
+    return after.groupBy("area", F.col("Removed").alias("Source")).agg(
+        F.avg("Price").alias("Mean_Price"), F.count_if(dearer).alias("Hours_Dearer"),
+        F.count_if(F.col("Shortfall_MW") > 0).alias("Hours_Short"), F.sum("Shortfall_MW").alias("Shortfall_MWh"))
+
+
 # --- DuckDB statements, for tests --------------------------------------------
 
 _PRICES_CTE = f"""
@@ -83,3 +103,18 @@ e AS (SELECT steps.area, steps.Source, count_if(prices.Source = steps.Source) AS
              sum(least(greatest(Demand_MW, 0), CumCapacity) - least(greatest(Demand_MW, 0), below)) AS Energy_MWh
       FROM steps JOIN prices ON steps.area = prices.area GROUP BY ALL)
 SELECT area, Source, Energy_MWh, Energy_MWh / nullif(sum(Energy_MWh) OVER (PARTITION BY area), 0) AS Share, Hours_Priced FROM e"""
+
+
+FUEL_EXIT_PRICES_SQL = f"""
+WITH {_PRICES_CTE},
+exits AS (SELECT area, Source AS Removed FROM curve),
+remaining AS (SELECT e.area, Removed, Source, MarginalCost, Rank, sum(Output_MW) OVER (PARTITION BY e.area, Removed ORDER BY Rank) AS CumCapacity
+              FROM exits e JOIN curve ON curve.area = e.area AND Source <> Removed),
+tops AS (SELECT area, Removed, arg_max(CumCapacity, Rank) AS top FROM remaining GROUP BY ALL),
+hours AS (SELECT p.area, p.hour_at, e.Removed, any_value(p.Demand_MW) AS mw, any_value(p.Price) AS old, arg_min(r.MarginalCost, r.Rank) AS new, min(r.Rank) AS Rank
+          FROM prices p JOIN exits e ON e.area = p.area
+          LEFT JOIN remaining r ON r.area = e.area AND r.Removed = e.Removed AND r.CumCapacity - p.Demand_MW > -1e-6 GROUP BY ALL),
+s AS (SELECT hours.*, CASE WHEN Rank IS NOT NULL OR mw - coalesce(top, 0) < 1e-6 THEN 0.0 ELSE mw - coalesce(top, 0) END AS short
+      FROM hours LEFT JOIN tops ON tops.area = hours.area AND tops.Removed = hours.Removed)
+SELECT area, Removed AS Source, avg(new) AS Mean_Price, count_if(old IS NOT NULL AND (new IS NULL OR new > old)) AS Hours_Dearer,
+       count_if(short > 0) AS Hours_Short, sum(short) AS Shortfall_MWh FROM s GROUP BY ALL"""
