@@ -49,3 +49,16 @@ def test_table_of_frequent_words_stays_within_its_bound(spark, monkeypatch):
     assert language_model._least_frequent(counts) == 1021
     assert language_model._least_frequent(counts.withColumn("n", F.lit(5000))) == 5001
     assert language_model._least_frequent(counts.limit(0)) == 1
+
+
+def test_learning_does_not_depend_on_partitions(spark, monkeypatch):
+    rng = random.Random(2)
+    docs = spark.createDataFrame([(i, made_up(rng), 0) for i in range(800)], SCHEMA)
+
+    def held_out_score(parts):
+        return language_scores(docs.repartition(parts), F.col("doc_id") % 5 == 0).where("held_out").agg(F.sum("score") / F.sum("n_tokens")).first()[0]
+
+    one, many = held_out_score(1), held_out_score(16)
+    assert abs(one - many) < 0.01
+    monkeypatch.setattr(language_model, "TASK_TOKENS", 5000)  # several tasks a round, whose weights are averaged
+    assert held_out_score(16) > one - 0.05

@@ -1,16 +1,20 @@
 """Scores of texts under a maximum-entropy language model.
 
 A word's probability is that of its class, given the words before it, times that of the
-word within its class. Classes are the most frequent words and, for all others, their last letters. A
-softmax over hashed features (the last word, the one before it, and both) gives the
-class. Every task improves the weights on its own share of the training texts, and the results are
-averaged. Word counts cover the whole training text and stay distributed: only the frequent
-ones, at most MAX_FREQUENT, are sent to every task, the others are joined.
+word within its class. Classes are the most frequent words and, for all others, their last letters. A class is
+found by two choices among sixteen: its group, then the class within the group. Each choice is a softmax over hashed
+features (the last word, the one before it, and both).
+
+Training takes several rounds, each on another share of the texts. In a round, every task improves the weights on its
+texts; a weight's results are averaged by how often each task changed it, so that rare features keep what one task
+learned, and the next round starts from there. Word counts cover the whole training text and stay distributed: only
+the frequent ones, at most MAX_FREQUENT, are sent to every task, the others are joined.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -20,15 +24,23 @@ from pyspark.sql import Column, DataFrame, functions as F
 from voltframe.llm.storage import Workspace
 from voltframe.llm.words import chunks, mix, per_text, split_words
 
-CLASSES = 64
+#: Choices at each of the two steps to a class.
+WIDTH = 16
+CLASSES = WIDTH * WIDTH
 #: Classes of one word each: the end of a text and the most frequent words.
-OWN_CLASS = 32
-FEATURE_BITS = 14
+OWN_CLASS = 224
+#: Each feature has a row of weights for the first choice and one for the second in each group.
+NODES = WIDTH + 1
+#: With 2**15 features, a task holds 36 MB of weights.
+FEATURE_BITS = 15
 MAX_FREQUENT = 500_000
-PASSES = 1
-MINIBATCH = 4096
+ROUNDS = 3
+#: A task learns from about this many tokens, so that the weights it sends stay in proportion to its texts.
+TASK_TOKENS = 4_000_000
+MINIBATCH_BITS = 13
+MINIBATCH = 1 << MINIBATCH_BITS
 RATE = 0.4
-BLOCK_ROWS = 1 << 9
+BLOCK_ROWS = NODES << 12
 END = np.uint64(1)
 
 
@@ -61,7 +73,7 @@ def classes(text: Tokens, own: np.ndarray) -> np.ndarray:
 
 
 def features(text: Tokens) -> np.ndarray:
-    """Three weight rows for each token, from the two tokens before it in its text."""
+    """First weight row of each token's three features, from the two tokens before it in its text."""
     one, two = np.zeros_like(text.codes), np.zeros_like(text.codes)
     one[1:], two[2:] = text.codes[:-1], text.codes[:-2]
     begins = text.first[:-1]
@@ -69,41 +81,52 @@ def features(text: Tokens) -> np.ndarray:
     second = begins[np.diff(text.first) > 1] + 1
     two[second] = 0
     salted = [mix(one + np.uint64(3)), mix(two * np.uint64(5) + np.uint64(7)), mix(mix(one) + two * np.uint64(11))]
-    return np.stack([(x >> np.uint64(64 - FEATURE_BITS)).astype(np.int16) for x in salted])
+    return np.stack([(x >> np.uint64(64 - FEATURE_BITS)).astype(np.int32) * NODES for x in salted])
 
 
-def _logits(weights: np.ndarray, bias: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    logit = weights.take(rows[0], axis=0)
-    logit += weights.take(rows[1], axis=0)
-    logit += weights.take(rows[2], axis=0)
-    logit += bias
+def _choices(label: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The two steps to each class: the node where a choice is made, and what is chosen."""
+    group, member = np.divmod(label, np.int32(WIDTH))
+    return [(np.zeros_like(group), group), (group + 1, member)]
+
+
+def _logits(weights: np.ndarray, bias: np.ndarray, rows: np.ndarray, node: np.ndarray) -> np.ndarray:
+    logit = bias.take(node, axis=0)
+    for feature in rows:
+        logit += weights.take(feature + node, axis=0)
     logit -= logit.max(axis=1, keepdims=True)
     return logit
 
 
 def log_probability(weights: np.ndarray, bias: np.ndarray, rows: np.ndarray, label: np.ndarray) -> np.ndarray:
     """Log probability of each token's class after its context."""
-    logit = _logits(weights, bias, rows)
-    chosen = logit[np.arange(len(label)), label]
-    return chosen - np.log(np.exp(logit, out=logit).sum(axis=1))
+    total = np.zeros(len(label), np.float32)
+    for node, chosen in _choices(label):
+        logit = _logits(weights, bias, rows, node)
+        total += logit[np.arange(len(label)), chosen]
+        total -= np.log(np.exp(logit, out=logit).sum(axis=1))
+    return total
 
 
-def improve(weights: np.ndarray, squares: np.ndarray, bias: np.ndarray, rows: np.ndarray, label: np.ndarray) -> None:
-    """One gradient step for each minibatch, in place, each row with a rate of its own."""
+def improve(weights: np.ndarray, squares: np.ndarray, changes: np.ndarray, bias: np.ndarray, rows: np.ndarray, label: np.ndarray) -> None:
+    """One gradient step for each minibatch, in place, each weight row with a rate of its own; counts the ``changes`` of every row."""
     for begin in range(0, len(label), MINIBATCH):
-        some, right = rows[:, begin:begin + MINIBATCH], label[begin:begin + MINIBATCH]
-        error = _logits(weights, bias, some)
-        np.exp(error, out=error)
-        error /= error.sum(axis=1, keepdims=True)
-        error[np.arange(len(right)), right] -= 1
-        for feature in some:
-            order = np.argsort(feature, kind="stable")
-            ordered = feature[order]
-            start = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
-            change = np.add.reduceat(error.take(order, axis=0), start, axis=0)
-            touched = ordered[start]
-            squares[touched] += (change ** 2).mean(axis=1)
-            weights[touched] -= RATE * change / np.sqrt(squares[touched])[:, None]
+        some = rows[:, begin:begin + MINIBATCH]
+        for node, chosen in _choices(label[begin:begin + MINIBATCH]):
+            error = _logits(weights, bias, some, node)
+            np.exp(error, out=error)
+            error /= error.sum(axis=1, keepdims=True)
+            error[np.arange(len(chosen)), chosen] -= 1
+            for feature in some:
+                # Sorting row and position as one number is faster than argsort.
+                ordered = np.sort((feature + node).astype(np.int64) << MINIBATCH_BITS | np.arange(len(chosen)))
+                row = ordered >> MINIBATCH_BITS
+                start = np.flatnonzero(np.concatenate([[True], row[1:] != row[:-1]]))
+                change = np.add.reduceat(error.take(ordered & (MINIBATCH - 1), axis=0), start, axis=0)
+                touched = row[start]
+                squares[touched] += (change ** 2).sum(axis=1) / WIDTH
+                changes[touched] += 1
+                weights[touched] -= RATE * change / np.sqrt(squares[touched])[:, None]
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,38 +136,43 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(text.shape[at]), pa.array(n)], ["code", "shape", "n"])
 
 
-def _trained(texts: DataFrame, own: np.ndarray, bias: np.ndarray, weights: np.ndarray, work: Workspace, step: int) -> np.ndarray:
-    """Weights after every task has passed over its texts, averaged by the number of tokens."""
-    start = work.spark.sparkContext.broadcast((own, bias, weights))
-    schema = "block int, tokens double, weights binary"
+def _trained(texts: DataFrame, own: np.ndarray, bias: np.ndarray, weights: np.ndarray, squares: np.ndarray, work: Workspace, step: int) -> None:
+    """Improve the weights, in place, by one round: each task passes over its texts, and its rows count by how often it changed them."""
+    start = work.spark.sparkContext.broadcast((own, bias, weights, squares))
+    schema = "block int, rows binary, learned binary"
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, bias, weights = start.value
-        weights, squares, seen = weights.copy(), np.full(len(weights), 1.0, np.float32), 0
+        own, bias, weights, before = start.value
+        weights, squares, changes = weights.copy(), before.copy(), np.zeros(len(before), np.float32)
         for part in chunks(batches, "text", 1 << 20):
             text = tokens(part["text"])
-            improve(weights, squares, bias, features(text), classes(text, own))
-            seen += len(text.codes)
-        if seen:
-            blocks = (weights * np.float32(seen)).reshape(-1, BLOCK_ROWS * CLASSES)
-            yield pa.RecordBatch.from_arrays([pa.array(range(len(blocks)), pa.int32()), pa.array([float(seen)] * len(blocks)), pa.array([b.tobytes() for b in blocks])], ["block", "tokens", "weights"])
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, list] = {}
+            improve(weights, squares, changes, bias, features(text), classes(text, own))
+        for block, begin in enumerate(range(0, len(weights), BLOCK_ROWS)):
+            rows = np.flatnonzero(changes[begin:begin + BLOCK_ROWS])
+            if len(rows):
+                at = begin + rows
+                learned = np.column_stack([weights[at], squares[at] - before[at], changes[at]])
+                yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([rows.astype(np.int32).tobytes()]), pa.array([learned.tobytes()])], ["block", "rows", "learned"])
+
+    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            for block, seen, part in zip(*(c.to_pylist() for c in batch.columns)):
-                total = sums.setdefault(block, [0.0, np.zeros(BLOCK_ROWS * CLASSES)])
-                total[0] += seen
-                total[1] += np.frombuffer(part, np.float32)
-        yield pa.RecordBatch.from_arrays([pa.array(sums, pa.int32()), pa.array([s[0] for s in sums.values()], pa.float64()),
-                                          pa.array([(s[1] / s[0]).astype(np.float32).tobytes() for s in sums.values()], pa.binary())], ["block", "tokens", "weights"])
+            for block, rows, learned in zip(*batch.columns):
+                learned = np.frombuffer(learned.as_buffer(), np.float32).reshape(-1, WIDTH + 2).astype(float)
+                learned[:, :WIDTH] *= learned[:, -1:]
+                sums.setdefault(block.as_py(), np.zeros((BLOCK_ROWS, WIDTH + 2)))[np.frombuffer(rows.as_buffer(), np.int32)] += learned
+        for block, total in sums.items():
+            rows = np.flatnonzero(total[:, -1])
+            mean = np.column_stack([total[rows, :WIDTH] / total[rows, -1:], total[rows, WIDTH]]).astype(np.float32)
+            yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([rows.astype(np.int32).tobytes()]), pa.array([mean.tobytes()])], ["block", "rows", "learned"])
 
     blocks = len(weights) // BLOCK_ROWS
-    summed = texts.mapInArrow(learn, schema).repartition(blocks, "block").mapInArrow(add, schema)
-    learned = weights.copy()
-    for row in work.keep(f"weights-{step}", summed).collect():
-        learned[row["block"] * BLOCK_ROWS:(row["block"] + 1) * BLOCK_ROWS] = np.frombuffer(row["weights"], np.float32).reshape(-1, CLASSES)
-    return learned
+    for row in work.keep(f"weights-{step}", texts.mapInArrow(learn, schema).repartition(blocks, "block").mapInArrow(average, schema)).toLocalIterator():
+        at = row["block"] * BLOCK_ROWS + np.frombuffer(row["rows"], np.int32)
+        learned = np.frombuffer(row["learned"], np.float32).reshape(-1, WIDTH + 1)
+        weights[at] = learned[:, :WIDTH]
+        squares[at] += learned[:, WIDTH]
+    start.destroy()
 
 
 def _least_frequent(counts: DataFrame) -> int:
@@ -182,10 +210,13 @@ def language_scores(docs: DataFrame, held_out: Column, id_column: str = "doc_id"
     for row in in_class.groupBy("class").agg(F.count("*").alias("words"), F.sum("n").alias("tokens")).collect():
         at = single.get(row["class"], row["class"])
         words_in[at], tokens_in[at] = row["words"], row["tokens"]
-    bias = np.log((tokens_in + 0.5) / (tokens_in + 0.5).sum()).astype(np.float32)
-    weights = np.zeros((1 << FEATURE_BITS, CLASSES), np.float32)
-    for step in range(PASSES if total else 0):
-        weights = _trained(training, own, bias, weights, work, step)
+    groups = (tokens_in + 0.5).reshape(WIDTH, WIDTH)
+    bias = np.log(np.vstack([groups.sum(axis=1) / groups.sum(), groups / groups.sum(axis=1, keepdims=True)])).astype(np.float32)
+    weights, squares = np.zeros((NODES << FEATURE_BITS, WIDTH), np.float32), np.ones(NODES << FEATURE_BITS, np.float32)
+    tasks = ceil(total / ROUNDS / TASK_TOKENS)
+    for step in range(ROUNDS if total else 0):
+        share = training.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == step)
+        _trained(share.coalesce(tasks), own, bias, weights, squares, work, step)
 
     least = _least_frequent(counts)
     frequent = counts.where(F.col("n") >= least).select("code", "n").toArrow()
