@@ -124,9 +124,11 @@ def improve(weights: np.ndarray, squares: np.ndarray, changes: np.ndarray, bias:
                 start = np.flatnonzero(np.concatenate([[True], row[1:] != row[:-1]]))
                 change = np.add.reduceat(error.take(ordered & (MINIBATCH - 1), axis=0), start, axis=0)
                 touched = row[start]
-                squares[touched] += (change ** 2).sum(axis=1) / WIDTH
+                seen = squares.take(touched) + np.einsum("ij,ij->i", change, change) / np.float32(WIDTH)
+                change *= (np.float32(RATE) / np.sqrt(seen))[:, None]
+                squares[touched] = seen
                 changes[touched] += 1
-                weights[touched] -= RATE * change / np.sqrt(squares[touched])[:, None]
+                weights[touched] = weights.take(touched, axis=0) - change
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
