@@ -33,3 +33,10 @@ def test_description_of_every_page(spark):
 
 def test_empty_table(spark):
     assert archived_pages(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_repeated_ids_keep_every_payload(spark):
+    rows = [(1, "u", PAGE), (1, "u", PAGE + "2"), (1, "u", PAGE), (2, "v", PAGE + "2"), (None, "w", "a"), (None, "w", "b"), (None, "w", None)]
+    got = archived_pages(spark.createDataFrame(rows, SCHEMA)).collect()
+    want = {(i, sha256((h or "").encode()).hexdigest(), "revisit" if i == 2 else "response", 1 if i == 2 else None) for i, _, h in rows}
+    assert len(got) == len(want) and {(r.page_id, r.payload_digest, r.record_type, r.refers_to) for r in got} == want

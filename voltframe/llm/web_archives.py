@@ -40,12 +40,12 @@ def _record(kind: Column | str, record_id: Column, block: Column, *headers: tupl
 def write_archives(pages: DataFrame, path: str, work: Workspace, id_column: str = "page_id", url_column: str = "url", html_column: str = "html") -> None:
     """Write a capture for each page as gzipped WARC files under the new folder ``path``.
 
-    Null html is an empty payload. Line breaks in an address are dropped. An id names one capture:
-    of rows that repeat it, one is written.
+    Null html is an empty payload. Line breaks in an address are dropped. An id and a payload name one capture:
+    rows that repeat an id with another payload are captures of their own, rows that repeat both are written once.
     """
-    if not pages.groupBy(id_column).count().where("count > 1").isEmpty():
-        pages = pages.dropDuplicates([id_column])
     html = F.coalesce(F.col(html_column), F.lit(""))
+    if not pages.groupBy(id_column).count().where("count > 1").isEmpty():
+        pages = pages.withColumn("_payload", F.sha2(html, 256)).dropDuplicates([id_column, "_payload"])
     rows = pages.select(F.col(id_column).cast("string").alias("page"), F.col(id_column).alias("id"),
                         F.regexp_replace(F.col(url_column), "[\r\n]+", "").alias("url"), html.alias("html"))
     digest = F.sha2("html", 256)
@@ -53,7 +53,7 @@ def write_archives(pages: DataFrame, path: str, work: Workspace, id_column: str
                        .groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
     rows = rows.withColumn("digest", digest).join(shared, "digest", "left")
     again = F.coalesce(F.col("first") != F.col("id"), F.lit(False))
-    key = F.coalesce("page", F.lit("none"))
+    key = F.concat_ws(" ", F.coalesce("page", F.lit("none")), "digest")
     capture = _identifier("capture", key)
     head = F.concat(F.lit(f"HTTP/1.1 200 OK{_LINE}Content-Type: text/html; charset=utf-8{_LINE}Content-Length: "), F.octet_length("html").cast("string"), F.lit(_END))
     uri, date = ("WARC-Target-URI", F.col("url")), ("WARC-Date", F.lit("1970-01-01T00:00:00Z"))
@@ -65,7 +65,7 @@ def write_archives(pages: DataFrame, path: str, work: Workspace, id_column: str
         _record("request", _identifier("request", key), request, ("WARC-Concurrent-To", capture), uri, date, http),
         _record(F.when(again, "revisit").otherwise("response"), capture, F.when(again, head).otherwise(F.concat(head, "html")), uri, date, http,
                 ("WARC-Payload-Digest", F.concat(F.lit("sha256:"), "digest")),
-                ("WARC-Refers-To", F.when(again, _identifier("capture", F.col("first").cast("string"))))),
+                ("WARC-Refers-To", F.when(again, _identifier("capture", F.concat_ws(" ", F.col("first").cast("string"), "digest"))))),
         _record("metadata", _identifier("metadata", key), about, ("WARC-Concurrent-To", capture), date, ("Content-Type", F.lit("application/warc-fields"))))
     # Records end with two line breaks, which the writer puts after each row.
     (rows.select(F.explode(records).alias("value")).write.option("lineSep", _END).option("compression", "gzip")
