@@ -43,3 +43,10 @@ def test_case_and_outer_space_do_not_matter(spark):
     got = {r.plant_id: (r.Name, r.Distance, r.Matches) for r in plants_by_similar_name(plants, records).collect()}
     assert got == {1: (" Alpha\xa0", 0, ["alpha"]), 2: ("alfa", 2, ["alpha"]), 5: ("other", None, []), 6: ("alfa", 2, ["alpha"])}
     assert plants_by_similar_name(plants, records.limit(0)).where("Distance is null").count() == 4
+
+
+def test_no_table_of_names_is_copied_to_every_executor(spark, capsys):
+    names = spark.createDataFrame([("alfa",), ("beta",)], "name string")
+    closest_names(names, names.withColumnRenamed("name", "known")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

@@ -4,6 +4,9 @@ A name cut into five parts keeps at least three of them through any two edits, e
 most. So of any three parts one survives, and the three that fewest known names share are enough to find
 all names in reach: no pair within the limit is lost, and common parts such as "kraftwerk" bring
 nothing together. Edit distances confirm the pairs found.
+
+Tables of names and parts grow with the records but take little room in Parquet, from which Spark would
+judge them small enough to copy to every executor by way of the driver. So all joins are merge joins.
 """
 
 from __future__ import annotations
@@ -36,7 +39,7 @@ def _rare_parts(known: DataFrame) -> DataFrame:
     parts = known.select("known", "length", F.inline(F.transform(F.sequence(F.lit(0), F.lit(PARTS - 1)), part)))
     shared = stored(parts.groupBy("length", "part", "letters").agg(F.count(F.lit(1)).alias("names")), "name-parts")
     rarest = Window.partitionBy("known").orderBy("names", "part")
-    return (parts.join(shared, ["length", "part", "letters"]).withColumn("_rank", F.row_number().over(rarest))
+    return (parts.join(shared.hint("merge"), ["length", "part", "letters"]).withColumn("_rank", F.row_number().over(rarest))
             .where(F.col("_rank") <= MAX_EDITS + 1).drop("_rank", "names"))
 
 
@@ -58,11 +61,13 @@ def closest_names(names: DataFrame, known: DataFrame) -> DataFrame:
 
     Both tables have one column of distinct names that are neither null nor empty. Names without a match are left out.
     """
-    exact = names.join(known.withColumnRenamed("known", "name"), "name", "left_semi")
-    others = stored(names.join(known.withColumnRenamed("known", "name"), "name", "left_anti"), "unmatched-names")
-    pairs = (_possible_parts(others).join(_rare_parts(known.withColumn("length", F.length("known"))), ["length", "part", "letters"])
-             .select("name", "known").distinct())
-    near = (pairs.withColumn("Distance", F.levenshtein("name", "known", MAX_EDITS)).where("Distance >= 0")
+    same = known.withColumnRenamed("known", "name").hint("merge")
+    exact = names.join(same, "name", "left_semi")
+    others = stored(names.join(same, "name", "left_anti"), "unmatched-names")
+    rare = _rare_parts(known.withColumn("length", F.length("known")))
+    pairs = (_possible_parts(others).join(rare.hint("merge"), ["length", "part", "letters"])
+             .select("name", "known", F.levenshtein("name", "known", MAX_EDITS).alias("Distance")))
+    near = (pairs.where("Distance >= 0").distinct()
             .groupBy("name", "Distance").agg(F.array_sort(F.collect_list("known")).alias("Matches"))
             .groupBy("name").agg(F.min_by(F.struct("Distance", "Matches"), "Distance").alias("best")).select("name", "best.*"))
     return exact.select("name", F.lit(0).alias("Distance"), F.array("name").alias("Matches")).unionByName(near)
@@ -73,5 +78,5 @@ def plants_by_similar_name(plants: DataFrame, records: DataFrame) -> DataFrame:
     listed = plants.select("plant_id", "Name", compared("Name").alias("name_")).where("name_ != ''")
     known = stored(records.select(compared("Name").alias("known")).where("known != ''").distinct(), "recorded-names")
     closest = stored(closest_names(listed.select(F.col("name_").alias("name")).distinct(), known), "closest-names")
-    return listed.join(closest.withColumnRenamed("name", "name_"), "name_", "left").select(
+    return listed.join(closest.withColumnRenamed("name", "name_").hint("merge"), "name_", "left").select(
         "plant_id", "Name", "Distance", F.coalesce("Matches", F.array().cast("array<string>")).alias("Matches"))
