@@ -4,9 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltframe.session import run_folder
-
-BATCH_BYTES = 8 << 20
+from voltframe.session import limit_batches, run_folder
 
 
 class Workspace:
@@ -18,8 +16,7 @@ class Workspace:
 
     def __init__(self, spark: SparkSession, job: str):
         self.spark, self.folder = spark, run_folder(spark, job)
-        # Python workers get batches of bounded size, however long the texts are.
-        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+        limit_batches(spark)
 
     def keep(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` once and return it as read back."""
