@@ -3,12 +3,13 @@
 import datetime as dt
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from voltframe.operators import records as rec
 from voltframe.plans import exports, snapshots
-from voltframe.sources.csv_files import parse_csv_text
+from voltframe.sources.csv_files import _parse_batches, parse_csv_text
 from voltframe.sources.tables import distinct_records
 
 # Made-up export files for the test.
@@ -133,3 +134,10 @@ def test_reports_of_latest_exports(spark, export_root, scratch):
     assert [(r.export_id, r.line_no, r.Name) for r in found] == [(1, 1, "Dam, upper")]
     shown = {(r.area, r.Kind, r.line_no, r.Name) for r in snapshots.preview_latest_exports(spark, export_root, n=1).collect()}
     assert shown == {("QAA-1", "full", 1, "Dam, upper"), ("QAA-2", "full", 1, "Reordered")}
+
+
+def test_records_of_long_files_are_passed_on_in_parts():
+    files = pa.RecordBatch.from_pylist([{"export_id": i, "content": "Name\n" + "x\n" * 4500} for i in range(2)])
+    parsed = list(_parse_batches([files]))
+    assert max(p.num_rows for p in parsed) <= 2000
+    assert [(r["export_id"], r["line_no"]) for p in parsed for r in p.to_pylist()] == [(i, n) for i in range(2) for n in range(4501)]

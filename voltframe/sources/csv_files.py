@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltframe.functions.text import NULL_TOKENS
+from voltframe.session import limit_batches
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -29,6 +30,7 @@ ARROW_SCHEMA = pa.schema([("export_id", pa.int64()), ("line_no", pa.int64()),
                           ("utf8_bytes", pa.int64()), ("error", pa.string())])
 PARSED_SCHEMA = ("export_id long, line_no long, header array<string>, fields array<string>, "
                  "utf8_bytes long, error string")
+ROWS_PER_BATCH = 2000
 
 
 def parse_csv_text(content: str | None) -> tuple[list[str], list[list[str | None]], str | None]:
@@ -53,22 +55,22 @@ def parse_csv_text(content: str | None) -> tuple[list[str], list[list[str | None
 
 def _parse_batches(batches):
     for batch in batches:
-        out = []
-        for export_id, content in zip(batch.column("export_id").to_pylist(),
-                                      batch.column("content").to_pylist()):
+        for export_id, text in zip(batch.column("export_id"), batch.column("content")):
+            export_id, content = export_id.as_py(), text.as_py()
             header, records, error = parse_csv_text(content)
             size = len((content or "").encode("utf-8"))
-            out.append({"export_id": export_id, "line_no": 0, "header": header, "fields": None,
-                        "utf8_bytes": size, "error": error})
-            for line_no, fields in enumerate(records, start=1):
-                out.append({"export_id": export_id, "line_no": line_no, "header": header,
-                            "fields": fields, "utf8_bytes": size})
-        yield pa.RecordBatch.from_pylist(out, schema=ARROW_SCHEMA)
+            yield pa.RecordBatch.from_pylist([{"export_id": export_id, "line_no": 0, "header": header, "fields": None,
+                                               "utf8_bytes": size, "error": error}], schema=ARROW_SCHEMA)
+            for start in range(0, len(records), ROWS_PER_BATCH):
+                yield pa.RecordBatch.from_pylist(
+                    [{"export_id": export_id, "line_no": line_no, "header": header, "fields": fields, "utf8_bytes": size}
+                     for line_no, fields in enumerate(records[start:start + ROWS_PER_BATCH], start=start + 1)], schema=ARROW_SCHEMA)
 
 
 def parse_exports(files: DataFrame) -> DataFrame:
     """One row per data record (line_no 1, 2, ...) plus one row per file
     (line_no 0, fields null) carrying the header and the UTF-8 size."""
+    limit_batches(files.sparkSession)
     return files.select("export_id", "content").mapInArrow(_parse_batches, PARSED_SCHEMA)
 
 
