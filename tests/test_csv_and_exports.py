@@ -94,6 +94,25 @@ def test_exports_read_back(spark, data_dir, scratch):
     assert {w.Kind for w in written} == {"full", "valid", "stack"}
 
 
+def test_cleaned_rows_lie_together_by_listing(spark):
+    at = dt.datetime(2025, 1, 1)
+    rows = [(i % 600, f"QAA-{i % 2}", at, "Dam", "A", "1 MW", "hydro", "dam", None, None) for i in range(900)]  # 300 arrive twice
+    arrived = spark.createDataFrame(rows, "record_id long, area string, snapshot_at timestamp_ntz, Name string, Operator string, "
+                                          "Output string, Source string, Method string, plant_url string, wikidata_url string")
+    conf = {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in conf}
+    for key, value in conf.items():
+        spark.conf.set(key, value)
+    try:
+        places = exports.cleaned_listing_rows(arrived).select("record_id", "area", F.spark_partition_id().alias("place")).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert sorted(r.record_id for r in places) == list(range(600))
+    for area in ("QAA-0", "QAA-1"):
+        assert 1 < len({r.place for r in places if r.area == area}) <= exports.SPREAD
+
+
 def test_valid_export_is_header_only_when_empty(spark, scratch):
     t = dt.datetime(2025, 5, 1, 12, 0, 0)
     rows = [(1, "QAA-9", t, "x", None, None, None, None, None, "junk", None)]

@@ -5,9 +5,10 @@ Exports are written by Spark's CSV writer, one folder per export:
 Every write goes to a folder the run creates; nothing is overwritten.
 Every part file has a header line; fields holding a comma, quote or line
 break are quoted with doubled quotes; nulls and empty strings are written as
-empty fields; text is never trimmed.  The write is rebalanced on the listing
-key, so a large listing is split over several tasks and files instead of
-landing in one task.
+empty fields; text is never trimmed.  Rows are dealt out by listing once, when
+copies are removed and the cleaned rows are stored; every export is then written
+from the stored rows as they lie.  A large listing is split over several tasks
+and files instead of landing in one task.
 """
 
 from __future__ import annotations
@@ -21,9 +22,9 @@ from pyspark.sql import functions as F
 from voltframe.operators import records as rec
 from voltframe.operators import stack
 from voltframe.operators.detection import clean_plants
-from voltframe.session import run_folder
+from voltframe.session import run_folder, scan_parts
 from voltframe.sources import html_tables, store
-from voltframe.sources.tables import distinct_records, read_table, spread
+from voltframe.sources.tables import distinct_records, read_table, records, spread
 
 CSV_OPTIONS = {
     "header": "true", "quote": '"', "escape": '"', "escapeQuotes": "true", "nullValue": "",
@@ -32,6 +33,10 @@ CSV_OPTIONS = {
 }
 PARTS = ["export_area", "export_snapshot"]
 STACK_COLUMNS = ["Source", "Total_MW", "Plant_Count", "Avg_MW"]
+#: Groups that the rows of each listing are dealt to by hash, so that no task gets a large listing whole.
+SPREAD = 8
+#: Bytes of stored rows that a task sorts by listing; as rows in memory they take many times the room.
+SORTED_BYTES = 16 << 20
 
 
 def keyed(df: DataFrame) -> DataFrame:
@@ -45,9 +50,13 @@ def export_path(root: str, kind: str) -> F.Column:
 
 
 def write_listing_csv(df: DataFrame, root: str, kind: str) -> None:
-    """Write one CSV export per listing into ``<root>/<kind>``."""
-    (keyed(df).hint("rebalance", *PARTS).write.mode("append").options(**CSV_OPTIONS)
-     .partitionBy(*PARTS).csv(f"{root.rstrip('/')}/{kind}"))
+    """Write one CSV export per listing into ``<root>/<kind>``.
+
+    The rows are not moved: they should lie together by listing, as ``cleaned_listing_rows`` leaves them, since
+    every task writes a file for each listing that it meets."""
+    with scan_parts(df.sparkSession, SORTED_BYTES):
+        (keyed(df).write.mode("append").options(**CSV_OPTIONS)
+         .partitionBy(*PARTS).csv(f"{root.rstrip('/')}/{kind}"))
 
 
 def write_header_only(listings: DataFrame, columns: list[str], root: str, kind: str) -> None:
@@ -64,10 +73,14 @@ def _counts(df: DataFrame, root: str, kind: str, with_empty: DataFrame | None =
     return keyed(counts).select("area", "snapshot_at", export_path(root, kind).alias("path"), "Rows")
 
 
-def cleaned_listing_rows(records: DataFrame) -> DataFrame:
-    """Valid-plant columns for every distinct record, capacity or not."""
-    return (records.transform(rec.dedupe_records).transform(rec.with_capacity)
-            .transform(rec.normalize_text).select(*rec.VALID_COLUMNS))
+def cleaned_listing_rows(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Valid-plant columns (and ``keep``) for every distinct record, capacity or not, the rows of a listing together.
+
+    Copies of a record belong to one listing, so the shuffle that brings them together also gathers the listings."""
+    group = [*rec.LISTING, "_group"]
+    dealt = records.withColumn("_group", F.pmod(F.xxhash64("record_id"), F.lit(SPREAD))).repartition(*group)
+    return (dealt.dropDuplicates([*group, "record_id"]).transform(rec.with_capacity)
+            .transform(rec.normalize_text).select(*rec.VALID_COLUMNS, *keep))
 
 
 def stack_rows(plants: DataFrame) -> DataFrame:
@@ -104,7 +117,7 @@ def export_all(spark: SparkSession, plants: DataFrame, root: str, kinds=("full",
 
 def _stored_plants(spark: SparkSession, root: str, job: str) -> tuple[str, DataFrame]:
     folder = run_folder(spark, job)
-    cleaned_listing_rows(distinct_records(spark, root)).write.parquet(f"{folder}/plants")
+    cleaned_listing_rows(records(spark, root)).write.parquet(f"{folder}/plants")
     return folder, spark.read.parquet(f"{folder}/plants")
 
 

@@ -16,7 +16,7 @@ from voltframe.operators import records as rec
 from voltframe.plans.exports import CSV_OPTIONS, PARTS, cleaned_listing_rows, export_all
 from voltframe.session import run_folder
 from voltframe.sources.store import exists, stored
-from voltframe.sources.tables import distinct_records
+from voltframe.sources.tables import distinct_records, records
 
 EXPORT = ["area", "Kind", "snapshot_at"]
 
@@ -60,7 +60,7 @@ def merit_order_from_own_exports(spark: SparkSession, root: str, target: str | N
     The new folder ``target`` receives the exports (``csv``, listed in ``exports``) and, of the files read, the tables
     ``summary``, ``chart`` and ``search`` (rows whose Source matches ``term``).  Returns the supply curves."""
     folder = target or run_folder(spark, "own_exports")
-    cleaned_listing_rows(distinct_records(spark, root)).write.parquet(f"{folder}/plants")
+    cleaned_listing_rows(records(spark, root)).write.parquet(f"{folder}/plants")
     export_all(spark, spark.read.parquet(f"{folder}/plants"), f"{folder}/csv", ("full", "valid")).write.parquet(f"{folder}/exports")
 
     texts = stored(read_exports(spark, f"{folder}/csv", newest_exports(spark.read.parquet(f"{folder}/exports"))), "newest-exports")

@@ -15,7 +15,7 @@ from voltframe.operators import records as rec
 from voltframe.plans.exports import CSV_OPTIONS, PARTS, keyed, cleaned_listing_rows, write_header_only, write_listing_csv
 from voltframe.session import run_folder
 from voltframe.sources.store import exists, stored
-from voltframe.sources.tables import RECORD_COLUMNS, distinct_records
+from voltframe.sources.tables import records
 
 COMPARED = [c for c in rec.VALID_COLUMNS if c not in ("record_id", "snapshot_at", "Output_MW")]
 
@@ -72,12 +72,11 @@ def verify_exports(spark: SparkSession, root: str, target: str | None = None) ->
     listing. Exports that match stay untouched.
     """
     folder = target or run_folder(spark, "verify_exports")
-    records = distinct_records(spark, root, RECORD_COLUMNS)
-    plants = stored(cleaned_listing_rows(records), "listing-rows")
+    arrived = stored(cleaned_listing_rows(records(spark, root), keep=("ingested_at",)), "listing-rows")
+    plants = arrived.select(*rec.VALID_COLUMNS)
     if not _generations(spark, folder):
-        in_time = records.where(F.col("ingested_at") < F.col("snapshot_at") + F.expr("interval 24 hours"))
-        write_generation(plants.join(in_time.select("record_id"), "record_id", "left_semi").select(plants.columns),
-                         plants.select(*rec.LISTING).distinct(), folder, 1)
+        in_time = arrived.where(F.col("ingested_at") < F.col("snapshot_at") + F.expr("interval 24 hours"))
+        write_generation(in_time, stored(plants.select(*rec.LISTING).distinct(), "listings"), folder, 1)
     found = stored(differences(stored_rows(spark, folder), plants), "export-differences")
     changed = keyed(found).select(*PARTS).distinct()
     listings = keyed(plants.select(*rec.LISTING).distinct()).join(changed, PARTS, "left_semi").select(*rec.LISTING)
