@@ -24,7 +24,7 @@ from voltframe.operators import stack
 from voltframe.operators.detection import clean_plants
 from voltframe.session import run_folder, scan_parts
 from voltframe.sources import html_tables, store
-from voltframe.sources.tables import distinct_records, read_table, records, spread
+from voltframe.sources.tables import read_table, records, spread
 
 CSV_OPTIONS = {
     "header": "true", "quote": '"', "escape": '"', "escapeQuotes": "true", "nullValue": "",
@@ -172,7 +172,7 @@ def export_new_listings(spark: SparkSession, records: DataFrame, out_root: str)
 
 def export_listings_incremental(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Export the listings that are not yet under ``target``; without one, all go to a new folder."""
-    return export_new_listings(spark, distinct_records(spark, root),
+    return export_new_listings(spark, records(spark, root),
                                target or f"{run_folder(spark, 'export_listings')}/exports")
 
 
