@@ -44,6 +44,14 @@ def test_rare_term_opens_few_files(spark, scratch):
     assert [r.record_id for r in index.search(spark, f"{scratch}/index", "xylo").collect()] == [999]
 
 
+def test_letters_are_stored_once_for_each_part(spark, scratch):
+    rows = [(i, "A", f"plant {i}", "operator", f"{i} MW", "hydro", "dam", f"https://plants.example/{i}", None) for i in range(300)]
+    index.add_records(spark.createDataFrame(rows, SCHEMA), f"{scratch}/index")
+    runs = spark.read.parquet(f"{scratch}/index/v=1/runs")
+    assert runs.where("run = 'pla'").count() <= index.PARTS
+    assert [r.record_id for r in index.search(spark, f"{scratch}/index", "example/123$").collect()] == [123]
+
+
 def test_needed_letters():
     assert index.needed_letters("kraftwerk 1") == ["kraftwerk 1"]
     assert index.needed_letters("diesel|geo.thermal$") == ["diesel", "thermal"]

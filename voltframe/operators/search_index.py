@@ -1,15 +1,16 @@
 """A stored search index over plant records.
 
-Every run adds a committed version to the index folder, with three tables:
+Every run adds a committed version to the index folder, with four tables:
 
-* ``entries``: a row for each record and searched cell, sorted by the cell's lower-cased text, so that
-  Parquet stores each text about once however many records show it;
-* ``runs``: a row for each distinct text and each three letters in a row that it holds;
-* ``counts``: in how many texts every such run occurs.
+* ``entries``: a row for each record and searched cell, dealt out by the record's name and sorted by the
+  cell's lower-cased text, so that Parquet stores each text about once however many records show it;
+* ``texts``: the distinct texts of each part of ``entries``;
+* ``runs``: every three letters in a row that a text of a part holds;
+* ``records``: the indexed record_ids.
 
-A term is a regular expression. If each of its alternatives needs some three letters in a row, only the
-texts with the rarest of these runs are tested, and only the parts of ``entries`` that can hold
-a match are read. Any other term is tested against all entries.
+A term is a regular expression. If each of its alternatives needs some three letters in a row, it is tested
+against the distinct texts of the parts that hold them, and only the parts of ``entries`` with a match are
+read, and of these only the pages around the matches if few texts match. Any other term is tested against all entries.
 """
 
 from __future__ import annotations
@@ -27,17 +28,15 @@ RUN_LETTERS = 3
 SCHEMAS = {
     "records": "record_id long",
     "entries": "record_id long, area string, Name string, text string, part int",
-    "runs": "text string, run string, part int",
-    "counts": "run string, texts long",
+    "texts": "text string, part int",
+    "runs": "run string, part int",
 }
-#: Folders that texts and runs are dealt to by hash; a search opens only those it needs.
+#: Folders that records are dealt to by name; a search opens only those it needs.
 PARTS = 16
-#: A text that many records share, such as a fuel, is written by so many tasks.
+#: The records of a part are written by so many tasks, as one name can have many.
 SPREAD = 8
-
-
-def _part(c: Column | str) -> Column:
-    return F.pmod(F.xxhash64(c), F.lit(PARTS)).cast("int")
+#: Up to so many matching texts are looked up by value, which lets Parquet skip the pages without them.
+LOOKED_UP = 200
 
 
 def _letter_runs(text: Column) -> Column:
@@ -62,19 +61,22 @@ def add_records(records: DataFrame, folder: str) -> int:
     spark = records.sparkSession
     version = store.next_version(spark, folder)
     target = store.version_path(folder, version)
-    new = records.select("record_id", "area", *SEARCHABLE).dropDuplicates(["record_id"])
+    group = {"part": F.pmod(F.xxhash64("Name"), F.lit(PARTS)).cast("int"), "_group": F.pmod(F.xxhash64("record_id"), F.lit(SPREAD))}
+    new = records.select("record_id", "area", *SEARCHABLE)
     for known in _tables(spark, folder, "records"):
-        new = new.join(known, "record_id", "left_anti")
+        again = store.stored(known.join(new.select("record_id"), "record_id", "left_semi"), "indexed-records")
+        new = new.join(again, "record_id", "left_anti")
+    # Copies of a record share its name, so the shuffle that brings them together also gathers the parts.
+    new = new.withColumns(group).repartition(*group).dropDuplicates([*group, "record_id"])
     texts = F.array_distinct(F.transform(F.array_compact(F.array(*SEARCHABLE)), F.lower))
-    entries = new.select("record_id", "area", "Name", F.explode(texts).alias("text")).withColumn("part", _part("text"))
-    (entries.repartition("part", F.pmod(F.xxhash64("record_id"), F.lit(SPREAD))).sortWithinPartitions("part", "text")
+    # A record without any text keeps one row, so that the record_ids can be read from the entries.
+    (new.select("record_id", "area", "Name", F.explode_outer(texts).alias("text"), "part").sortWithinPartitions("part", "text")
      .write.partitionBy("part").parquet(f"{target}/entries"))
-    new.select("record_id").write.parquet(f"{target}/records")
-    runs = (_table(spark, target, "entries").select("text").distinct().where(F.length("text") >= RUN_LETTERS)
-            .select("text", F.explode(_letter_runs(F.col("text"))).alias("run")).withColumn("part", _part("run")))
-    (runs.repartition("part", F.pmod(F.xxhash64("text"), F.lit(SPREAD))).sortWithinPartitions("part", "run")
-     .write.partitionBy("part").parquet(f"{target}/runs"))
-    _table(spark, target, "runs").groupBy("run").agg(F.count(F.lit(1)).alias("texts")).write.parquet(f"{target}/counts")
+    _table(spark, target, "entries").select("record_id").distinct().write.parquet(f"{target}/records")
+    (_table(spark, target, "entries").select("text", "part").where("text IS NOT NULL").distinct().repartition("part")
+     .sortWithinPartitions("part", "text").write.partitionBy("part").parquet(f"{target}/texts"))
+    (_table(spark, target, "texts").where(F.length("text") >= RUN_LETTERS)
+     .select(F.explode(_letter_runs(F.col("text"))).alias("run"), "part").distinct().write.parquet(f"{target}/runs"))
     store.commit(spark, folder, version)
     return version
 
@@ -91,18 +93,16 @@ def needed_letters(term: str) -> list[str] | None:
     return parts if all(len(p) >= RUN_LETTERS for p in parts) else None
 
 
-def _rarest_runs(spark: SparkSession, folder: str, parts: list[str]) -> list[str] | None:
-    """The rarest run of letters of each part; None if the index holds no text with one of the parts' runs."""
-    runs = {part: {part[i:i + RUN_LETTERS] for i in range(len(part) - RUN_LETTERS + 1)} for part in parts}
-    wanted = sorted(set().union(*runs.values()))
-    counts = reduce(DataFrame.unionByName, _tables(spark, folder, "counts")).where(F.col("run").isin(wanted))
-    texts = {row["run"]: row["texts"] for row in counts.groupBy("run").agg(F.sum("texts").alias("texts")).collect()}
-    return sorted({min(sorted(r), key=lambda run: texts.get(run, 0)) for r in runs.values()})
+def _parts_with(spark: SparkSession, folder: str, needed: list[str]) -> list[int]:
+    """The parts with all three-letter runs of any of the needed strings."""
+    runs = [{text[i:i + RUN_LETTERS] for i in range(len(text) - RUN_LETTERS + 1)} for text in needed]
+    found = reduce(DataFrame.unionByName, _tables(spark, folder, "runs")).where(F.col("run").isin(sorted(set().union(*runs))))
+    held = found.groupBy("part").agg(F.collect_set("run").alias("runs")).collect()  # at most a row for each part
+    return sorted(row["part"] for row in held if any(r <= set(row["runs"]) for r in runs))
 
 
 def search(spark: SparkSession, folder: str, term: str) -> DataFrame:
     """record_id, area and Name of every indexed record in which any searched text matches ``term``, case ignored."""
-    columns = ["record_id", "area", "Name"]
     versions = _tables(spark, folder, "entries")
     if not versions:
         return spark.createDataFrame([], "record_id long, area string, Name string")
@@ -110,16 +110,14 @@ def search(spark: SparkSession, folder: str, term: str) -> DataFrame:
     matches = F.col("text").rlike(term.lower())
     needed = needed_letters(term.lower())
     if needed:
-        runs = _rarest_runs(spark, folder, needed)
-        places = sorted({row[0] for row in spark.createDataFrame([(r,) for r in runs], "run string").select(_part("run")).collect()})
-        texts = (reduce(DataFrame.unionByName, _tables(spark, folder, "runs"))
-                 .where(F.col("part").isin(places) & F.col("run").isin(runs) & matches).select("text").distinct())
+        texts = (reduce(DataFrame.unionByName, _tables(spark, folder, "texts"))
+                 .where(F.col("part").isin(_parts_with(spark, folder, needed)) & matches))
         texts = store.stored(texts, "matching-texts")
-        places = [row[0] for row in texts.select(_part("text")).distinct().collect()]
-        entries = entries.where(F.col("part").isin(places)).join(texts, "text", "left_semi")
-    else:
-        entries = entries.where(matches)
-    return entries.select(*columns).dropDuplicates(["record_id"])
+        entries = entries.where(F.col("part").isin([row["part"] for row in texts.select("part").distinct().collect()]))
+        few = [row["text"] for row in texts.select("text").distinct().limit(LOOKED_UP + 1).collect()]
+        if len(few) <= LOOKED_UP:
+            entries = entries.where(F.col("text").isin(few))
+    return entries.where(matches).select("record_id", "area", "Name").dropDuplicates(["record_id"])
 
 
 def search_terms(spark: SparkSession, folder: str, terms: list[str]) -> DataFrame:
