@@ -1,7 +1,9 @@
 import glob
 
 from oracle import assert_same
-from voltframe.plans.verification import VERIFY_EXPORTS_SQL, verify_exports
+from voltframe.operators.records import VALID_COLUMNS
+from voltframe.plans.exports import keyed
+from voltframe.plans.verification import VERIFY_EXPORTS_SQL, differences, fingerprints, verify_exports
 
 
 def test_late_edited_and_emptied_exports_are_found_and_renewed(spark, data_dir, scratch):
@@ -24,3 +26,16 @@ def test_late_edited_and_emptied_exports_are_found_and_renewed(spark, data_dir,
     found = {r.Difference for r in verify_exports(spark, root, scratch).collect()}
     assert found == {"changed", "missing"}
     assert verify_exports(spark, root, scratch).count() == 0
+
+
+def test_records_are_compared_without_moving_their_texts(spark):
+    plants = spark.sql("""SELECT id AS record_id, 'A' AS area, timestamp_ntz'2025-01-03 19:19:55.371259' AS snapshot_at, 'n' AS Name, 'o' AS Operator,
+        'gas' AS Source, CAST(null AS string) AS Method, 'u' AS plant_url, 'w' AS wikidata_url, '3 MW' AS Output_Raw, 3D AS Output_MW FROM range(6)""")
+    texts = keyed(plants).selectExpr(*[f"CAST({c} AS string) AS {c}" for c in VALID_COLUMNS], "export_area", "export_snapshot")
+    files = texts.where("record_id <> '5'").selectExpr(
+        "* EXCEPT (Name, Method, wikidata_url, Output_MW)", "IF(record_id = '1', 'N', Name) AS Name", "IF(record_id = '2', '', Method) AS Method",
+        "IF(record_id = '4', 'x', wikidata_url) AS wikidata_url", "IF(record_id = '3', '3.0000000001', Output_MW) AS Output_MW")
+    assert {(r.record_id, r.Difference) for r in differences(files, plants).collect()} == {(1, "changed"), (4, "changed"), (5, "missing")}
+    moved = fingerprints(files)
+    assert moved.columns == ["record_id", "export_area", "export_snapshot", "row"]
+    assert moved.schema["row"].dataType.fieldNames() == ["snapshot_at", "Output_MW", "texts"]

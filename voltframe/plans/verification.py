@@ -46,23 +46,29 @@ def stored_rows(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.unionByName, files).join(newest, [*PARTS, "generation"], "left_semi")
 
 
+def fingerprints(rows: DataFrame) -> DataFrame:
+    """What a comparison needs of each row, so that its texts need not be shuffled: record_id, the folder names of its
+    listing, and as ``row`` its time, its capacity and a 64-bit checksum of all other fields."""
+    time = F.col("snapshot_at").try_cast("timestamp_ntz").alias("snapshot_at")
+    texts = F.xxhash64(*[F.coalesce(c, F.lit("")) for c in COMPARED]).alias("texts")
+    return rows.select(F.col("record_id").try_cast("long").alias("record_id"), *PARTS, F.struct(time, "Output_MW", texts).alias("row"))
+
+
 def differences(rows: DataFrame, plants: DataFrame) -> DataFrame:
     """One row per record that only the table has ('missing'), only a file has ('extra') or that differs ('changed').
 
     Null and '' are equal, and so are numbers less than one part in a billion apart.
     """
-    table = keyed(plants).select("record_id", *PARTS, F.struct(*plants.columns).alias("own"))
-    files = rows.select(F.col("record_id").try_cast("long").alias("record_id"), *PARTS, F.struct(*rec.VALID_COLUMNS).alias("file"))
-    same_text = reduce(lambda a, b: a & b, [F.coalesce(f"own.{c}", F.lit("")) == F.coalesce(f"file.{c}", F.lit("")) for c in COMPARED])
+    table = fingerprints(keyed(plants)).withColumnRenamed("row", "own")
+    files = fingerprints(rows).withColumnRenamed("row", "file")
     mw, own_mw = F.col("file.Output_MW").try_cast("double"), F.col("own.Output_MW")
     same_mw = F.when(own_mw.isNull(), F.coalesce("file.Output_MW", F.lit("")) == "").otherwise(
         F.coalesce(F.abs(mw - own_mw) <= 1e-9 * F.abs(own_mw), F.lit(False)))
-    same_time = F.coalesce(F.col("file.snapshot_at").try_cast("timestamp_ntz") == F.col("own.snapshot_at"), F.lit(False))
+    same_time = F.coalesce(F.col("file.snapshot_at") == F.col("own.snapshot_at"), F.lit(False))
     kind = (F.when(F.col("file").isNull(), "missing").when(F.col("own").isNull(), "extra")
-            .when(~(same_text & same_mw & same_time), "changed"))
+            .when(~((F.col("file.texts") == F.col("own.texts")) & same_mw & same_time), "changed"))
     return (table.join(files, ["record_id", *PARTS], "full").withColumn("Difference", kind).where("Difference is not null")
-            .select(F.coalesce("own.area", PARTS[0]).alias("area"),
-                    F.coalesce("own.snapshot_at", F.col("file.snapshot_at").try_cast("timestamp_ntz")).alias("snapshot_at"), "record_id", "Difference"))
+            .select(F.col(PARTS[0]).alias("area"), F.coalesce("own.snapshot_at", "file.snapshot_at").alias("snapshot_at"), "record_id", "Difference"))
 
 
 def verify_exports(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -72,11 +78,11 @@ def verify_exports(spark: SparkSession, root: str, target: str | None = None) ->
     listing. Exports that match stay untouched.
     """
     folder = target or run_folder(spark, "verify_exports")
-    arrived = stored(cleaned_listing_rows(records(spark, root), keep=("ingested_at",)), "listing-rows")
+    in_time = F.col("ingested_at") < F.col("snapshot_at") + F.expr("interval 24 hours")
+    arrived = stored(cleaned_listing_rows(records(spark, root).withColumn("in_time", in_time), keep=("in_time",)), "listing-rows")
     plants = arrived.select(*rec.VALID_COLUMNS)
     if not _generations(spark, folder):
-        in_time = arrived.where(F.col("ingested_at") < F.col("snapshot_at") + F.expr("interval 24 hours"))
-        write_generation(in_time, stored(plants.select(*rec.LISTING).distinct(), "listings"), folder, 1)
+        write_generation(arrived.where("in_time"), stored(plants.select(*rec.LISTING).distinct(), "listings"), folder, 1)
     found = stored(differences(stored_rows(spark, folder), plants), "export-differences")
     changed = keyed(found).select(*PARTS).distinct()
     listings = keyed(plants.select(*rec.LISTING).distinct()).join(changed, PARTS, "left_semi").select(*rec.LISTING)
